@@ -46,7 +46,7 @@ def _int(s: Column, pattern: str, idx: int) -> Column:
 
 def _assemble(y, mo, d, h, mi, sec, frac_us: Column, offset_s: Column) -> Column:
     base = F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit("UTC"))
-    micros = F.unix_micros(base) + frac_us - offset_s * F.lit(1_000_000)
+    micros = F.unix_micros(base) + frac_us.cast("bigint") - offset_s.cast("bigint") * F.lit(1_000_000)
     valid = (sec < 60) & (y >= 1)
     return F.when(valid & base.isNotNull(), F.timestamp_micros(micros))
 
