@@ -13,6 +13,8 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plans", "sql
 
 def load() -> dict[str, str]:
     out = {}
+    if not os.path.isdir(SQL_DIR):
+        return out
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):
             with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:

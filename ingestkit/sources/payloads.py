@@ -16,9 +16,12 @@ OK = 200
 KINDS = ["directory", "daily_papers", "rss", "atom", "board", "aggregator", "rss_jobs"]
 
 DIRECTORY_SCHEMA = (
-    "array<struct<name string, status string, website string, team_size variant, url string, slug string, "
+    "array<struct<name string, status string, website string, team_size string, url string, slug string, "
     "long_description string, one_liner string, tags array<string>>>"
 )
+# The team size is read a second time as a variant: the text form above keeps a number as written
+# ("7.0"), and the variant tells a JSON number from a JSON string, which the employee count needs.
+TEAM_SIZE_SCHEMA = "array<struct<team_size variant>>"
 DAILY_PAPERS_SCHEMA = (
     "array<struct<publishedAt string, paper struct<id string, title string, githubRepo string, "
     "publishedAt string, authors array<struct<name string>>>>>"
@@ -144,15 +147,6 @@ def _explode(df: DataFrame, array_col: Column) -> DataFrame:
     )
 
 
-def _team_size_text(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
-
-
 def employee_count_expr(v: Column) -> Column:
     """JSON integer as is, JSON fraction truncated toward zero, whole-number string, else null."""
     kind = F.schema_of_variant(v)
@@ -167,15 +161,19 @@ def employee_count_expr(v: Column) -> Column:
 
 def scan_companies(payloads: DataFrame) -> DataFrame:
     """Directory payloads to one row per company record, with the parsed employee count."""
-    it = F.col("it")
-    return _explode(parsed(payloads, "directory"), F.col("doc")).select(
+    docs = fetched(payloads, "directory").select(
+        *PAYLOAD_COLUMNS, checked_doc("directory", F.col("body")).alias("doc"),
+        F.from_json(F.col("body"), TEAM_SIZE_SCHEMA, JSON_OPTIONS).alias("sizes"))
+    zipped = F.when(F.col("doc").isNotNull(), F.arrays_zip(F.col("doc"), F.col("sizes")))
+    it = F.col("it.doc")
+    return _explode(docs, zipped).select(
         *PAYLOAD_COLUMNS, "pos",
         it["name"].alias("name"), it["status"].alias("status"), it["website"].alias("website"),
-        _team_size_text(it["team_size"]).alias("team_size"),
+        it["team_size"].alias("team_size"),
         it["url"].alias("url"), it["slug"].alias("slug"),
         it["long_description"].alias("long_description"), it["one_liner"].alias("one_liner"),
         it["tags"].alias("tags"),
-        employee_count_expr(it["team_size"]).alias("employee_count"),
+        employee_count_expr(F.col("it.sizes.team_size")).alias("employee_count"),
     )
 
 
