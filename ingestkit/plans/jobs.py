@@ -51,12 +51,24 @@ def rss_job_postings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def job_postings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """Union of board, topic-filtered aggregator and RSS postings, conformed, repeats kept."""
-    board = P.scan_board_jobs(payloads, sources).select(*POSTING_COLUMNS)
-    aggregator = P.scan_aggregator_jobs(payloads, sources).filter(topic_title_expr(F.col("title"))).select(
-        *POSTING_COLUMNS)
-    rss = rss_job_postings(payloads, sources).select(*POSTING_COLUMNS)
-    return board.unionByName(aggregator).unionByName(rss)
+    """Union of board, topic-filtered aggregator and RSS postings, conformed, repeats kept.
+
+    All three shapes come from one scan of the payloads (see ``job_items``); the source list supplies
+    the board employer and the default location of the other two shapes.
+    """
+    kind = F.col("kind")
+    items = P.job_items(payloads).join(
+        sources.select("source_rank", "employer", "default_location"), "source_rank", "left")
+    split, split_company = split_title(F.col("title"))
+    keep = (kind != "aggregator") | topic_title_expr(F.col("title"))
+    return items.filter(keep).select(
+        "payload_id", "pos", "source_rank", "fetched_at", "url", "date_raw",
+        F.when(kind == "rss_jobs", split).otherwise(F.col("title")).alias("title"),
+        F.when(kind == "board", F.col("employer")).when(kind == "aggregator", F.col("company"))
+        .otherwise(split_company).alias("company"),
+        F.when(kind == "board", F.col("location")).otherwise(F.col("default_location")).alias("location"),
+        "description",
+    )
 
 
 def with_job_dates(postings: DataFrame) -> DataFrame:

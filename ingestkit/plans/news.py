@@ -35,10 +35,9 @@ FEED_COLUMNS = ["payload_id", "pos", "source_rank", "source_name", "fetched_at",
 # ---- operators over DataFrames -------------------------------------------------------------------
 
 def feed_items(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    rss = P.scan_rss_news(payloads, sources).select(*FEED_COLUMNS)
-    atom = P.scan_atom_news(payloads, sources).withColumn("description", F.lit(None).cast("string")).select(
+    """RSS and Atom items from one scan of the payloads, tagged with the feed's name."""
+    return P.feed_items(payloads).join(sources.select("source_rank", "source_name"), "source_rank", "left").select(
         *FEED_COLUMNS)
-    return rss.unionByName(atom)
 
 
 def complete(items: DataFrame) -> DataFrame:

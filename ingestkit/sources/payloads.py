@@ -255,3 +255,86 @@ def scan_rss_jobs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     )
     return items.join(sources.select("source_rank", F.col("default_location").alias("location")),
                       "source_rank", "left")
+
+
+# ---- one pass over the payloads for every shape of a family ---------------------------------------
+#
+# Downstream plans need the postings of all three job shapes (and the items of both feed shapes)
+# together. Reading them through one scan with one generator reads each payload body once, instead
+# of once per shape, and leaves a single row stream for the ledger anti-join and the keep-first
+# aggregate, so neither is repeated per shape.
+
+JOB_KINDS = ["board", "aggregator", "rss_jobs"]
+FEED_KINDS = ["rss", "atom"]
+def _no_text() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _board_item(j: Column) -> Column:
+    return F.struct(j["absolute_url"].alias("url"), j["updated_at"].alias("date_raw"), j["title"].alias("title"),
+                    _no_text().alias("company"), _location_name(j["location"]).alias("location"),
+                    j["content"].alias("description"))
+
+
+def _aggregator_item(j: Column) -> Column:
+    return F.struct(j["url"].alias("url"), j["publication_date"].alias("date_raw"), j["title"].alias("title"),
+                    j["company_name"].alias("company"), _no_text().alias("location"),
+                    j["description"].alias("description"))
+
+
+def _rss_job_item(i: Column) -> Column:
+    blank = F.lit("")
+    return F.struct(F.coalesce(i["link"], blank).alias("url"), F.coalesce(i["pubDate"], blank).alias("date_raw"),
+                    F.coalesce(i["title"], blank).alias("title"), _no_text().alias("company"),
+                    _no_text().alias("location"), F.coalesce(i["description"], blank).alias("description"))
+
+
+def job_items(payloads: DataFrame) -> DataFrame:
+    """Raw postings of the board, aggregator and RSS job shapes, from one scan; ``kind`` tells the shape.
+
+    Columns are as the per-shape scans give them before the source list is consulted: ``company`` is
+    the aggregator's employer name, ``location`` the board's location name, and RSS titles are unsplit.
+    """
+    kind, body = F.col("kind"), F.col("body")
+    items = (
+        F.when(kind == "board", F.transform(checked_doc("board", body)["jobs"], _board_item))
+        .when(kind == "aggregator", F.transform(checked_doc("aggregator", body)["jobs"], _aggregator_item))
+        .when(kind == "rss_jobs", F.transform(checked_doc("rss_jobs", body)["channel"]["item"], _rss_job_item))
+    )
+    rows = fetched_kinds(payloads, JOB_KINDS).select(*PAYLOAD_COLUMNS, items.alias("items"))
+    it = F.col("it")
+    return _explode(rows, F.col("items")).select(
+        *PAYLOAD_COLUMNS, "pos", *[it[c].alias(c) for c in
+                                   ["url", "date_raw", "title", "company", "location", "description"]])
+
+
+def _rss_news_item(i: Column) -> Column:
+    return F.struct(strip_ws(i["title"]).alias("title"), strip_ws(i["link"]).alias("link"),
+                    i["pubDate"].alias("pub_raw"), i["description"].alias("description"))
+
+
+def _atom_item(e: Column) -> Column:
+    updated, published = e["updated"], e["published"]
+    return F.struct(strip_ws(e["title"]).alias("title"),
+                    F.try_element_at(e["link"], F.lit(1))["_href"].alias("link"),
+                    F.when(updated.isNotNull() & (updated != ""), updated).otherwise(published).alias("pub_raw"),
+                    _no_text().alias("description"))
+
+
+def feed_items(payloads: DataFrame) -> DataFrame:
+    """Items of RSS and Atom news feeds from one scan, with trimmed title and link."""
+    kind, body = F.col("kind"), F.col("body")
+    items = (
+        F.when(kind == "rss", F.transform(checked_doc("rss", body)["channel"]["item"], _rss_news_item))
+        .when(kind == "atom", F.transform(checked_doc("atom", body)["entry"], _atom_item))
+    )
+    rows = fetched_kinds(payloads, FEED_KINDS).select(*PAYLOAD_COLUMNS, items.alias("items"))
+    it = F.col("it")
+    return _explode(rows, F.col("items")).select(
+        *PAYLOAD_COLUMNS, "pos", *[it[c].alias(c) for c in ["title", "link", "pub_raw", "description"]])
+
+
+def fetched_kinds(payloads: DataFrame, kinds: list[str]) -> DataFrame:
+    """Payloads of some kinds that came back with a body (pushed down to the scan)."""
+    body = F.col("body")
+    return payloads.filter(F.col("kind").isin(kinds) & (F.col("status") == OK) & body.isNotNull() & (body != ""))

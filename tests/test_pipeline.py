@@ -64,3 +64,25 @@ def test_rerun_emits_nothing_and_replay_is_harmless(spark, sf001):
     assert csv.columns == ["schemaVersion", "recordType", "content.company", "content.date", "content.is_remote",
                            "content.role_family", "collectedAt"]
     assert csv.filter(~F.col("`content.date`").endswith("Z") | F.col("`content.date`").endswith("+00:00Z")).count() == 0
+
+
+def test_one_pass_families_equal_per_shape_scans(spark, sf001):
+    from ingestkit.plans.jobs import rss_job_postings
+    from ingestkit.sources import payloads as P
+    from ingestkit.sources.tables import Inputs
+
+    inp = Inputs(spark, sf001)
+    cols = ["payload_id", "pos", "url", "date_raw", "title", "description"]
+    one_pass = P.job_items(inp.payloads).select(*cols)
+    per_shape = (P.scan_board_jobs(inp.payloads, inp.sources).select(*cols)
+                 .unionByName(P.scan_aggregator_jobs(inp.payloads, inp.sources).select(*cols))
+                 .unionByName(P.scan_rss_jobs(inp.payloads, inp.sources)
+                              .withColumnRenamed("raw_title", "title").select(*cols)))
+    assert one_pass.exceptAll(per_shape).count() == 0 and per_shape.exceptAll(one_pass).count() == 0
+    assert rss_job_postings(inp.payloads, inp.sources).count() > 0
+
+    cols = ["payload_id", "pos", "title", "link", "pub_raw"]
+    feeds = P.feed_items(inp.payloads).select(*cols)
+    shapes = P.scan_rss_news(inp.payloads, inp.sources).select(*cols).unionByName(
+        P.scan_atom_news(inp.payloads, inp.sources).select(*cols))
+    assert feeds.exceptAll(shapes).count() == 0 and shapes.exceptAll(feeds).count() == 0
