@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.functions.dates import parse_job_date
+from ingestkit.functions.dates import with_date
 from ingestkit.functions.text import (
     WS_CLASS, classify_role_expr, flag_remote_expr, strip_ws, topic_title_expr,
 )
@@ -72,7 +72,7 @@ def job_postings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def with_job_dates(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("ts", parse_job_date(F.col("date_raw")))
+    return with_date(postings, "date_raw", "ts", "job")
 
 
 def fresh(rows: DataFrame, as_of, hours: int = FRESH_HOURS) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.functions.dates import parse_feed_date
+from ingestkit.functions.dates import with_date
 from ingestkit.functions.html import page_views_udf
 from ingestkit.functions.text import WS_CLASS, boilerplate_expr, collapse_ws, strip_ws
 from ingestkit.operators.common import drop_seen as drop_seen_rows
@@ -46,7 +46,7 @@ def complete(items: DataFrame) -> DataFrame:
 
 
 def with_feed_dates(items: DataFrame) -> DataFrame:
-    return items.withColumn("ts", parse_feed_date(F.col("pub_raw")))
+    return with_date(items, "pub_raw", "ts", "feed")
 
 
 def first_items(inp: Inputs, as_of) -> DataFrame:
