@@ -143,3 +143,47 @@ def as_naive_utc(value):
     if value.tzinfo is not None:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
     return value
+
+
+TOPIC_WORDS = ["ai", "ml", "machine learning", "deep learning", "nlp", "llm", "data scientist",
+               "computer vision", "artificial intelligence"]
+
+
+def json_postings(base_dir: str) -> list[dict]:
+    """Board and aggregator postings read with the json module; the aggregator keeps AI titles only."""
+    import json
+    out = []
+    for p in table_rows(base_dir, "payloads"):
+        if p["kind"] not in ("board", "aggregator") or p["status"] != 200 or not p["body"]:
+            continue
+        try:
+            doc = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("jobs"), list):
+            continue
+        for pos, job in enumerate(doc["jobs"], start=1):
+            job = job if isinstance(job, dict) else {}
+            if p["kind"] == "board":
+                url, date = job.get("absolute_url"), job.get("updated_at")
+            else:
+                url, date = job.get("url"), job.get("publication_date")
+                title = job.get("title")
+                if title is None or not any(w in title.lower() for w in TOPIC_WORDS):
+                    continue
+            out.append({"payload_id": p["payload_id"], "pos": pos, "source_rank": p["source_rank"],
+                        "fetched_at": p["fetched_at"], "url": url, "date_raw": date})
+    return out
+
+
+def keep_first_by_url(rows: list[dict], url_key: str, seen: set[str]) -> dict[str, tuple]:
+    """Trimmed, non-empty, unseen URL -> (payload_id, pos) of its first row by source order."""
+    best = {}
+    for r in rows:
+        url = (r[url_key] or "").strip()
+        if not url or url in seen:
+            continue
+        order = (r["source_rank"], r["fetched_at"], r["payload_id"], r["pos"])
+        if url not in best or order < best[url][0]:
+            best[url] = (order, (r["payload_id"], r["pos"]))
+    return {u: v[1] for u, v in best.items()}

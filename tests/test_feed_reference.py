@@ -1,14 +1,15 @@
-"""Feed scans and date parsing agree with plain-Python readings of the same payloads."""
+"""Feed scans, date parsing and keep-first agree with plain-Python readings of the same payloads."""
 
 from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from feed_reference import as_naive_utc, atom_items, parse_date, rss_items
+from feed_reference import (as_naive_utc, atom_items, json_postings, keep_first_by_url, parse_date,
+                            rss_items, table_rows)
 from ingestkit.plans import jobs, news
 
 
@@ -63,3 +64,35 @@ def test_job_dates(spark, folder):
     wrong = [(r.date_raw, r.ts, parse_date(r.date_raw, "job")) for r in rows
              if as_naive_utc(r.ts) != parse_date(r.date_raw, "job")]
     assert not wrong, wrong[:5]
+
+
+AS_OF = datetime(2026, 6, 30, 12, 0, 0)
+
+
+def _seen(folder):
+    return {r["url"] for r in table_rows(folder, "seen_urls")}
+
+
+def _fresh(ts):
+    return ts is None or ts >= AS_OF - timedelta(hours=24)
+
+
+def test_dedup_news(spark, folder):
+    items = []
+    for i in rss_items(folder, "rss"):
+        items.append(dict(i, title=(i["title"] or "").strip(), link=i["link"], pub_raw=i["pubDate"]))
+    items += atom_items(folder)
+    kept = [i for i in items if (i["title"] or "").strip() and (i["link"] or "").strip()
+            and _fresh(parse_date(i["pub_raw"], "feed"))]
+    expected = keep_first_by_url(kept, "link", _seen(folder))
+    got = {r.url: (r.payload_id, r.pos) for r in news.dedup_news(spark, folder).collect()}
+    assert got == expected
+
+
+def test_dedup_jobs(spark, folder):
+    rows = json_postings(folder) + [dict(i, url=i["link"] or "", date_raw=i["pubDate"] or "")
+                                    for i in rss_items(folder, "rss_jobs")]
+    kept = [r for r in rows if _fresh(parse_date(r["date_raw"], "job"))]
+    expected = keep_first_by_url(kept, "url", _seen(folder))
+    got = {r.url: (r.payload_id, r.pos) for r in jobs.dedup_jobs(spark, folder).collect()}
+    assert got == expected
