@@ -10,7 +10,7 @@ import pytest
 
 from feed_reference import (as_naive_utc, atom_items, json_postings, keep_first_by_url, parse_date,
                             rss_items, table_rows)
-from ingestkit.plans import jobs, news
+from ingestkit.plans import jobs, monitoring, news
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -96,3 +96,47 @@ def test_dedup_jobs(spark, folder):
     expected = keep_first_by_url(kept, "url", _seen(folder))
     got = {r.url: (r.payload_id, r.pos) for r in jobs.dedup_jobs(spark, folder).collect()}
     assert got == expected
+
+
+def _all_items(folder):
+    """(source_rank, fetched_at, parsed date, url) of every feed item and job posting."""
+    out = []
+    for i in rss_items(folder, "rss"):
+        out.append((i["source_rank"], i["fetched_at"], parse_date(i["pubDate"], "feed"), i["link"]))
+    for i in atom_items(folder):
+        out.append((i["source_rank"], i["fetched_at"], parse_date(i["pub_raw"], "feed"), i["link"]))
+    for r in json_postings(folder):
+        out.append((r["source_rank"], r["fetched_at"], parse_date(r["date_raw"], "job"), r["url"]))
+    for i in rss_items(folder, "rss_jobs"):
+        out.append((i["source_rank"], i["fetched_at"], parse_date(i["pubDate"] or "", "job"), i["link"] or ""))
+    return out
+
+
+def test_source_latency(spark, folder):
+    import math
+    lags = {}
+    for rank, fetched, ts, _ in _all_items(folder):
+        if ts is not None:
+            lags.setdefault(rank, []).append((as_naive_utc(fetched) - ts).total_seconds())
+
+    def pct(values, p):
+        ordered = sorted(values)
+        return ordered[max(0, math.ceil(p * len(ordered)) - 1)]
+
+    expected = {rank: (len(v), pct(v, 0.5), pct(v, 0.95)) for rank, v in lags.items()}
+    got = {r.source_rank: (r.dated_items, r.median_lag_seconds, r.p95_lag_seconds)
+           for r in monitoring.source_latency(spark, folder).collect()}
+    assert got == expected
+
+
+def test_ledger_growth(spark, folder):
+    first = {}
+    for r in table_rows(folder, "seen_urls"):
+        first[r["url"]] = min(first.get(r["url"], r["run_id"]), r["run_id"])
+    current = {(u or "").strip() for *_, u in _all_items(folder)} - {""}
+    expected = {}
+    for url, run in first.items():
+        urls, repeated = expected.get(run, (0, 0))
+        expected[run] = (urls + 1, repeated + (url in current))
+    got = {r.run_id: (r.urls, r.repeated) for r in monitoring.ledger_growth(spark, folder).collect()}
+    assert got == expected
