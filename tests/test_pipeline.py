@@ -86,3 +86,12 @@ def test_one_pass_families_equal_per_shape_scans(spark, sf001):
     shapes = P.scan_rss_news(inp.payloads, inp.sources).select(*cols).unionByName(
         P.scan_atom_news(inp.payloads, inp.sources).select(*cols))
     assert feeds.exceptAll(shapes).count() == 0 and shapes.exceptAll(feeds).count() == 0
+
+
+def test_export_counts_match_summary(spark, sf0001):
+    from ingestkit.plans import run
+
+    exported = {r.table_name: r.row_count for r in run.export_tables(spark, sf0001).collect()}
+    summary = {r.table_name: r.row_count for r in run.run_summary(spark, sf0001).collect()}
+    assert exported == summary
+    assert set(exported) == set(run.TABLES)
