@@ -5,8 +5,8 @@ Plan shape:
 * names are made distinct first, so a hot employer is scored once, not once per posting;
 * exact matches are an equi-join on a case- and space-free key;
 * the remaining names are scored against every seed by token-sort similarity. The seeds travel as one
-  array in a single broadcast row (their count is checked first), and each name scores the whole array
-  inside one higher-order expression, so no pair table is built or shuffled;
+  array, computed once as a scalar subquery (their count is checked first), and each name scores the
+  whole array inside one higher-order expression, so no pair table is built or shuffled;
 * the similarity is ``200 * LCS / (len(a) + len(b))`` with LCS computed by the bit-parallel algorithm
   of Crochemore et al. (2001): one 64-bit word for seeds up to 62 characters, an array of words with
   carry propagation beyond that, both as native expressions.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ingestkit.functions.text import WS_CLASS, clean_company_name, match_key
 
 DEFAULT_THRESHOLD = 82.0
-# Seeds ride in one broadcast row, so their number is checked against this bound first.
+# Seeds ride as one array value in every task, so their number is checked against this bound first.
 MAX_SEED_ARRAY = 50_000
 WORD_BITS = 62
 
@@ -153,13 +153,20 @@ def _scores_expr() -> Column:
     )
 
 
-def _with_scores(resolved: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Adds ``scores`` (every seed, by rank) to names that have a cleaned form but no exact seed."""
+def _with_scores(resolved: DataFrame, seeds: DataFrame, only_needed: bool = False) -> DataFrame:
+    """Adds ``scores`` (every seed, by rank) to names that have a cleaned form but no exact seed.
+
+    With ``only_needed`` the other names are dropped first, so no later filter on ``scores`` can
+    have the scoring copied into it.
+    """
     needs = F.col("exact_seed").isNull() & F.col("clean_name").isNotNull() & (F.col("clean_name") != "")
+    if only_needed:
+        resolved = resolved.filter(needs)
     prepared = resolved.withColumn("name_text", token_sort(F.col("clean_name"))).withColumn(
         "name_chars", F.expr(_chars("name_text")))
-    joined = prepared.crossJoin(F.broadcast(_seed_list(seeds)))
-    return joined.withColumn("scores", F.when(needs, _scores_expr())).drop("seed_list", "name_text", "name_chars")
+    # The seed array is a scalar subquery: computed once, then read by every task as a value.
+    with_seeds = prepared.withColumn("seed_list", _seed_list(seeds).scalar())
+    return with_seeds.withColumn("scores", F.when(needs, _scores_expr())).drop("seed_list", "name_text", "name_chars")
 
 
 def _best_of(scores: Column) -> Column:
@@ -199,21 +206,24 @@ def match_exact(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name")
         F.lit(100.0).alias("score"))
 
 
-def _scored_names(names: DataFrame, seeds: DataFrame, name_col: str) -> DataFrame:
+def _scored_names(names: DataFrame, seeds: DataFrame, name_col: str, only_needed: bool = False) -> DataFrame:
     checked_seed_count(seeds)
-    return _with_scores(_with_exact(_keyed(names, name_col), seeds), seeds)
+    return _with_scores(_with_exact(_keyed(names, name_col), seeds), seeds, only_needed)
 
 
 def match_fuzzy(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name") -> DataFrame:
     """Every name with a cleaned form and no exact match, scored against every seed."""
-    scored = _scored_names(names, seeds, name_col).filter(F.col("scores").isNotNull())
-    return scored.select("raw_name", F.explode("scores").alias("s")).select(
+    scored = _scored_names(names, seeds, name_col, only_needed=True)
+    # explode_outer: a plain explode lets the optimizer infer a size filter on the scores and push it,
+    # with the whole scoring, below the projection, which would score every name twice.
+    pairs = scored.select("raw_name", F.explode_outer("scores").alias("s")).filter(F.col("s").isNotNull())
+    return pairs.select(
         "raw_name", F.col("s.seed_rank").alias("seed_rank"), F.col("s.seed_name").alias("seed_name"),
         F.col("s.score").alias("score"))
 
 
 def best_candidate(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name") -> DataFrame:
-    scored = _scored_names(names, seeds, name_col).filter(F.col("scores").isNotNull())
+    scored = _scored_names(names, seeds, name_col, only_needed=True)
     return scored.select("raw_name", _best_of(F.col("scores")).alias("b")).select(
         "raw_name", F.col("b.seed_rank").alias("seed_rank"), F.col("b.seed_name").alias("seed_name"),
         F.col("b.score").alias("score"))
