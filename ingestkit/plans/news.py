@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.dates import with_date
-from ingestkit.functions.html import page_views_udf
+from ingestkit.functions.html import article_views_udf, page_views_udf, phrase_views_udf
 from ingestkit.functions.text import WS_CLASS, boilerplate_expr, collapse_ws, strip_ws
 from ingestkit.operators.common import drop_seen as drop_seen_rows
 from ingestkit.operators.common import keep_first, ordinal
@@ -69,9 +69,15 @@ def paragraph_kept(p: Column) -> Column:
     return (words(p) > MIN_PARAGRAPH_WORDS) & ~boilerplate_expr(p)
 
 
-def page_views(articles: DataFrame) -> DataFrame:
+def page_views(articles: DataFrame, article: bool = True, phrases: bool = True) -> DataFrame:
+    """Adds ``views`` (paragraphs, page_text, spaced_text, parse_error) of each page's HTML.
+
+    Only the views asked for are filled: ``article`` for the paragraphs and whole-page text, ``phrases``
+    for the text rendered phrase by phrase.
+    """
     ship_package(articles.sparkSession)
-    return articles.withColumn("views", page_views_udf(F.col("html")))
+    udf = page_views_udf if article and phrases else (article_views_udf if article else phrase_views_udf)
+    return articles.withColumn("views", udf(F.col("html")))
 
 
 def article_text_expr(html: Column, views: Column) -> Column:
@@ -111,7 +117,7 @@ def bodies(urls: DataFrame, articles: DataFrame) -> DataFrame:
     """Each URL with its chosen fetch, fetch_ok and extracted full_text; failed fetches keep their row."""
     chosen = chosen_fetches(urls, articles)
     pages = articles.select("fetch_id", "status", "html").join(chosen, "fetch_id", "inner")
-    texts = page_views(pages).select(
+    texts = page_views(pages, phrases=False).select(
         "url", "fetch_id", ((F.col("status") == P.OK) & F.col("html").isNotNull() & (F.col("html") != ""))
         .alias("fetch_ok"), article_text_expr(F.col("html"), F.col("views")).alias("full_text"))
     joined = urls.join(texts, "url", "left")
@@ -166,21 +172,21 @@ def dedup_news(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataF
 
 def extract_article_text(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
-    views = page_views(inp.articles.select("fetch_id", "html"))
+    views = page_views(inp.articles.select("fetch_id", "html"), phrases=False)
     return views.select("fetch_id", article_text_expr(F.col("html"), F.col("views")).alias("full_text"))
 
 
 def filter_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     pages = inp.articles.select("fetch_id", "html").filter(F.col("html").isNotNull() & (F.col("html") != ""))
-    views = page_views(pages).select("fetch_id", F.posexplode_outer("views.paragraphs").alias("i", "text"))
+    views = page_views(pages, phrases=False).select("fetch_id", F.posexplode_outer("views.paragraphs").alias("i", "text"))
     return views.filter(F.col("i").isNotNull() & paragraph_kept(F.col("text"))).select(
         "fetch_id", (F.col("i") + 1).cast("int").alias("para_pos"), "text")
 
 
 def _page_text(inp: Inputs) -> DataFrame:
     pages = inp.articles.select("fetch_id", "html").filter(F.col("html").isNotNull())
-    return page_views(pages).select(
+    return page_views(pages, article=False).select(
         "fetch_id", F.when(F.col("html") == "", F.lit("")).otherwise(phrase_lines_expr(F.col("views.spaced_text")))
         .alias("page_text"))
 
