@@ -95,3 +95,10 @@ def test_export_counts_match_summary(spark, sf0001):
     summary = {r.table_name: r.row_count for r in run.run_summary(spark, sf0001).collect()}
     assert exported == summary
     assert set(exported) == set(run.TABLES)
+
+
+def test_envelope_keys_are_unique(spark, sf0001):
+    from ingestkit.plans import run
+
+    records = run.to_envelope(spark, sf0001)
+    assert records.count() == records.select("table_name", "key").distinct().count() > 0
