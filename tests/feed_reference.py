@@ -187,3 +187,42 @@ def keep_first_by_url(rows: list[dict], url_key: str, seen: set[str]) -> dict[st
         if url not in best or order < best[url][0]:
             best[url] = (order, (r["payload_id"], r["pos"]))
     return {u: v[1] for u, v in best.items()}
+
+
+def payload_reasons(base_dir: str) -> dict[int, str]:
+    """payload_id -> why it yields no items (http_status, empty_body, malformed), for failing payloads."""
+    import json
+    roots = {"rss": "rss", "rss_jobs": "rss", "atom": "{http://www.w3.org/2005/Atom}feed"}
+    out = {}
+    for p in table_rows(base_dir, "payloads"):
+        kind, body = p["kind"], p["body"]
+        if p["status"] != 200:
+            out[p["payload_id"]] = "http_status"
+        elif not body:
+            out[p["payload_id"]] = "empty_body"
+        elif kind in ("directory", "daily_papers", "board", "aggregator"):
+            try:
+                doc = json.loads(body)
+            except ValueError:
+                doc = None
+            ok = isinstance(doc, list) if kind in ("directory", "daily_papers") else (
+                isinstance(doc, dict) and isinstance(doc.get("jobs"), list))
+            if not ok:
+                out[p["payload_id"]] = "malformed"
+        elif kind in roots:
+            root = _doc(body, roots[kind])
+            if root is None or (kind != "atom" and root.find("channel") is None):
+                out[p["payload_id"]] = "malformed"
+    return out
+
+
+def split_title(raw: str) -> tuple[str, str]:
+    """('Role', 'Company') of 'Role at Company (Place)'; company 'Unknown' without ' at '."""
+    m = re.search(r"\s+at\s+", raw)
+    if not m:
+        return raw.strip(), "Unknown"
+    company = raw[m.end():].strip()
+    if company.endswith(")"):
+        company = company[:-1]
+    company = company.split(" (", 1)[0].strip()
+    return raw[:m.start()].strip(), company

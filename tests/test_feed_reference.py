@@ -140,3 +140,19 @@ def test_ledger_growth(spark, folder):
         expected[run] = (urls + 1, repeated + (url in current))
     got = {r.run_id: (r.urls, r.repeated) for r in monitoring.ledger_growth(spark, folder).collect()}
     assert got == expected
+
+
+def test_source_errors(spark, folder):
+    from feed_reference import payload_reasons
+    from ingestkit.plans import run
+
+    got = {r.payload_id: r.reason for r in run.source_errors(spark, folder).collect()}
+    assert got == payload_reasons(folder)
+
+
+def test_split_title_company(spark, folder):
+    from feed_reference import split_title
+
+    expected = {(i["payload_id"], i["pos"]): split_title(i["title"] or "") for i in rss_items(folder, "rss_jobs")}
+    got = {(r.payload_id, r.pos): (r.title, r.company) for r in jobs.split_title_company(spark, folder).collect()}
+    assert got == expected
