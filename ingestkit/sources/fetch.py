@@ -42,7 +42,13 @@ def http_transport(url: str, timeout: float = TIMEOUT_S) -> tuple[int, str | Non
         return 0, None
 
 
-def fetch_batch(pdf: pd.DataFrame, transport: Transport, connections: int) -> pd.DataFrame:
+def fetch_batch(pdf: pd.DataFrame, transport: Transport, connections: int | None = None) -> pd.DataFrame:
+    """Fetch a batch of URLs; each ``(host, slot)`` group is one connection, used for its URLs in turn.
+
+    A host therefore never has more requests in flight in this task than it has slots here, and since
+    every slot lives in exactly one task, never more than its slot count overall. ``connections`` caps
+    the number of groups fetched at the same time (default: all of them).
+    """
     def one(url):
         try:
             status, body = transport(url)
@@ -50,10 +56,18 @@ def fetch_batch(pdf: pd.DataFrame, transport: Transport, connections: int) -> pd
         except Exception as err:
             return 0, None, f"{type(err).__name__}: {err}"
 
-    with ThreadPoolExecutor(max_workers=max(1, connections)) as pool:
-        results = list(pool.map(one, pdf["url"]))
+    results: list = [None] * len(pdf)
+    groups = pdf.reset_index(drop=True).groupby(["host", "slot"], sort=False).indices
+
+    def run_group(positions):
+        for i in positions:
+            results[i] = one(pdf["url"].iloc[i])
+
+    workers = max(1, min(connections or len(groups), len(groups)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        list(pool.map(run_group, groups.values()))
     return pd.DataFrame({
-        "url": pdf["url"], "host": pdf["host"],
+        "url": pdf["url"].to_numpy(), "host": pdf["host"].to_numpy(),
         "status": [r[0] for r in results], "body": [r[1] for r in results], "error": [r[2] for r in results],
     })
 
@@ -70,7 +84,7 @@ def fetch(urls: DataFrame, transport: Transport = http_transport, per_host: int
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                yield fetch_batch(pdf, transport, connections=pdf.groupby(["host", "slot"]).ngroups)
+                yield fetch_batch(pdf, transport)
 
     return spread.mapInPandas(run, FETCH_SCHEMA)
 
