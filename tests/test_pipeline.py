@@ -102,3 +102,23 @@ def test_envelope_keys_are_unique(spark, sf0001):
 
     records = run.to_envelope(spark, sf0001)
     assert records.count() == records.select("table_name", "key").distinct().count() > 0
+
+
+def test_ledger_and_counts_follow_the_tables(spark, sf001):
+    from collections import Counter
+
+    jobs_rows = J.build_jobs(spark, sf001).collect()
+    news_urls = {r.url for r in N.build_news(spark, sf001).collect()}
+    seen = Inputs(spark, sf001).seen_urls.collect()
+    new_run = 1 + max(r.run_id for r in seen)
+    expected = {}
+    for r in seen:
+        expected[r.url] = min(expected.get(r.url, r.run_id), r.run_id)
+    for url in news_urls | {r.url for r in jobs_rows}:
+        expected.setdefault(url, new_run)
+    assert {r.url: r.run_id for r in RUN.update_ledger(spark, sf001).collect()} == expected
+
+    counts = Counter((r.company, r.role_family) for r in jobs_rows)
+    remote = Counter((r.company, r.role_family) for r in jobs_rows if r.is_remote)
+    got = {(r.company, r.role_family): (r.postings, r.remote) for r in J.new_jobs_by_employer_role(spark, sf001).collect()}
+    assert got == {k: (v, remote.get(k, 0)) for k, v in counts.items()}
