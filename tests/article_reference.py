@@ -67,3 +67,17 @@ def article_text(page: str | None) -> str:
     text = " ".join(kept) if kept else _text(_drop_hidden(page))
     text = " ".join(text.split())
     return text[:8000] + " ... [truncated]" if len(text) > 8000 else text
+
+
+def page_lines(page: str | None) -> str | None:
+    """Whole-page visible text, one phrase per line (script, style, meta, link, noscript, iframe dropped)."""
+    if page is None:
+        return None
+    if page == "":
+        return ""
+    cleaned = re.sub(r"(?is)<(script|style|noscript|iframe|template)\b[^>]*>.*?</\1\s*>", "", page)
+    cleaned = re.sub(r"(?is)<!--.*?-->|<!doctype[^>]*>", "", cleaned)
+    runs = [htmllib.unescape(t) for t in re.split(r"<[^>]*>", cleaned) if t]
+    spaced = " ".join(runs)
+    pieces = re.split(r"[\n\r\x0b\x0c\x1c-\x1e\x85  ]| {2,}", spaced)
+    return "\n".join(p.strip() for p in pieces if p.strip())

@@ -20,3 +20,16 @@ def test_article_text(spark, data_root, folder):
     got = {r.fetch_id: r.full_text for r in news.extract_article_text(spark, path).collect()}
     wrong = [(k, got.get(k, "")[:120], v[:120]) for k, v in expected.items() if got.get(k) != v]
     assert not wrong, (len(wrong), wrong[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_lines(spark, data_root, folder):
+    from article_reference import page_lines
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} missing")
+    expected = {r["fetch_id"]: page_lines(r["html"]) for r in table_rows(path, "articles") if r["html"] is not None}
+    got = {r.fetch_id: r.page_text for r in news.html_to_text(spark, path).collect()}
+    wrong = [(k, (got.get(k) or "")[:120], (v or "")[:120]) for k, v in expected.items() if got.get(k) != v]
+    assert not wrong, (len(wrong), wrong[:3])
