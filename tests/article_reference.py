@@ -79,5 +79,5 @@ def page_lines(page: str | None) -> str | None:
     cleaned = re.sub(r"(?is)<!--.*?-->|<!doctype[^>]*>", "", cleaned)
     runs = [htmllib.unescape(t) for t in re.split(r"<[^>]*>", cleaned) if t]
     spaced = " ".join(runs)
-    pieces = re.split(r"[\n\r\x0b\x0c\x1c-\x1e\x85  ]| {2,}", spaced)
+    pieces = re.split(r"[\n\r\x0b\x0c\x1c-\x1e\x85\u2028\u2029]| {2,}", spaced)
     return "\n".join(p.strip() for p in pieces if p.strip())
