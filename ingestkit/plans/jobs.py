@@ -125,9 +125,12 @@ def chosen_company(extracted, own):
     return F.when(extracted != UNKNOWN, extracted).otherwise(F.coalesce(own, F.lit("")))
 
 
-def jobs_table(inp: Inputs, as_of, news_urls: DataFrame | None = None) -> DataFrame:
-    """The jobs table with ``_path``/``_score`` of the employer resolution, for the mapping log."""
-    firsts = first_postings(inp, as_of)
+def jobs_table(inp: Inputs, as_of, news_urls: DataFrame | None = None, firsts: DataFrame | None = None) -> DataFrame:
+    """The jobs table with ``_path``/``_score`` of the employer resolution, for the mapping log.
+
+    ``firsts`` may pass in ``first_postings`` already computed for this run.
+    """
+    firsts = first_postings(inp, as_of) if firsts is None else firsts
     if news_urls is not None:
         firsts = firsts.join(news_urls.select(F.col("url").alias("_news")), F.col("url") == F.col("_news"),
                              "left_anti")

@@ -126,8 +126,9 @@ def bodies(urls: DataFrame, articles: DataFrame) -> DataFrame:
         F.coalesce(F.col("full_text"), F.lit(FAILED_FETCH_TEXT)).alias("full_text"))
 
 
-def news_table(inp: Inputs, as_of) -> DataFrame:
-    firsts = first_items(inp, as_of)
+def news_table(inp: Inputs, as_of, firsts: DataFrame | None = None) -> DataFrame:
+    """The news table; ``firsts`` may pass in ``first_items`` already computed for this run."""
+    firsts = first_items(inp, as_of) if firsts is None else firsts
     with_text = bodies(firsts, inp.articles)
     return stamped(with_text, as_of).select(
         "url", F.lit("1.0").alias("schema_version"), F.lit("NEWS").alias("record_type"), "source_name", "title",

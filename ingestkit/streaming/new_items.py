@@ -10,6 +10,7 @@ a URL, and undated or future-dated items carry no usable event time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,12 @@ EMITTED_SCHEMA = "url string, kind string, emitted_at timestamp"
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inputs, out_dir: str) -> None:
-    """Run news and jobs on one batch of payloads, write the results, then commit the URLs."""
+    """Run news and jobs on one batch of payloads, write the results, then commit the URLs.
+
+    The first item per URL of each family is computed once and kept for the batch (it has one row per
+    URL); the tables and the emitted URLs are both built from it, so each payload of the batch is
+    parsed once per family.
+    """
     as_of = batch.agg(F.max("fetched_at")).first()[0]
     if as_of is None:
         return
@@ -31,18 +37,22 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
     seen = inp.seen_urls.select("url", F.col("run_id").cast("int").alias("run_id")).unionByName(earlier)
     run_inp = inp.override(payloads=batch, seen_urls=seen)
 
-    news = N.news_table(run_inp, as_of)
-    news.write.mode("overwrite").parquet(f"{out_dir}/news/batch={batch_id}")
-    news_urls = spark.read.parquet(f"{out_dir}/news/batch={batch_id}").select("url")
-    jobs = J.jobs_table(run_inp, as_of, news_urls).select(*J.JOBS_COLUMNS)
-    jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/batch={batch_id}")
-
-    news_first = N.first_items(run_inp, as_of).select("url", F.lit("news").alias("kind"),
-                                                      F.col("fetched_at").alias("emitted_at"))
-    jobs_first = J.first_postings(run_inp, as_of).join(news_urls, "url", "left_anti").select(
-        "url", F.lit("job").alias("kind"), F.col("fetched_at").alias("emitted_at"))
-    emitted = news_first.unionByName(jobs_first)
-    emitted.write.mode("overwrite").parquet(f"{out_dir}/emitted/batch={batch_id}")
+    news_firsts = N.first_items(run_inp, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    job_firsts = J.first_postings(run_inp, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        news = N.news_table(run_inp, as_of, firsts=news_firsts)
+        news.write.mode("overwrite").parquet(f"{out_dir}/news/batch={batch_id}")
+        news_urls = spark.read.parquet(f"{out_dir}/news/batch={batch_id}").select("url")
+        jobs = J.jobs_table(run_inp, as_of, news_urls, firsts=job_firsts).select(*J.JOBS_COLUMNS)
+        jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/batch={batch_id}")
+
+        emitted = news_firsts.select("url", F.lit("news").alias("kind"), F.col("fetched_at").alias("emitted_at")) \
+            .unionByName(job_firsts.join(news_urls, "url", "left_anti").select(
+                "url", F.lit("job").alias("kind"), F.col("fetched_at").alias("emitted_at")))
+        emitted.write.mode("overwrite").parquet(f"{out_dir}/emitted/batch={batch_id}")
+    finally:
+        news_firsts.unpersist()
+        job_firsts.unpersist()
     written = spark.read.parquet(f"{out_dir}/emitted/batch={batch_id}")
     write_ledger_partition(written, ledger_dir, batch_id)
 
