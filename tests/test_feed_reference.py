@@ -156,3 +156,36 @@ def test_split_title_company(spark, folder):
     expected = {(i["payload_id"], i["pos"]): split_title(i["title"] or "") for i in rss_items(folder, "rss_jobs")}
     got = {(r.payload_id, r.pos): (r.title, r.company) for r in jobs.split_title_company(spark, folder).collect()}
     assert got == expected
+
+
+def _job_rows(folder):
+    rows = [(r["source_rank"], r["fetched_at"], r["payload_id"], r["pos"], r["url"]) for r in json_postings(folder)]
+    rows += [(i["source_rank"], i["fetched_at"], i["payload_id"], i["pos"], i["link"] or "")
+             for i in rss_items(folder, "rss_jobs")]
+    return rows
+
+
+def test_cross_source_duplicates(spark, folder):
+    by_url = {}
+    for rank, fetched, pid, pos, url in _job_rows(folder):
+        url = (url or "").strip()
+        if url:
+            by_url.setdefault(url, []).append((rank, fetched, pid, pos))
+    expected = {u: (len({r[0] for r in rows}), len(rows), min(rows)[0])
+                for u, rows in by_url.items() if len({r[0] for r in rows}) >= 2}
+    got = {r.url: (r.sources, r.occurrences, r.first_source_rank)
+           for r in jobs.cross_source_duplicates(spark, folder).collect()}
+    assert got == expected
+
+
+def test_late_items(spark, folder):
+    from ingestkit.plans import run
+
+    expected = {}
+    for rank, fetched, ts, _ in _all_items(folder):
+        items, late, future, undated = expected.get(rank, (0, 0, 0, 0))
+        at = as_naive_utc(fetched)
+        expected[rank] = (items + 1, late + (ts is not None and ts < at - timedelta(hours=24)),
+                          future + (ts is not None and ts > at), undated + (ts is None))
+    got = {r.source_rank: (r.items, r.late, r.future, r.undated) for r in run.late_items(spark, folder).collect()}
+    assert got == expected
