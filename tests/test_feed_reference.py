@@ -189,3 +189,34 @@ def test_late_items(spark, folder):
                           future + (ts is not None and ts > at), undated + (ts is None))
     got = {r.source_rank: (r.items, r.late, r.future, r.undated) for r in run.late_items(spark, folder).collect()}
     assert got == expected
+
+
+def test_source_health(spark, folder):
+    import json
+
+    from feed_reference import payload_reasons
+    from ingestkit.plans import run
+
+    reasons = payload_reasons(folder)
+    rss = Counter(i["payload_id"] for i in rss_items(folder, "rss") + rss_items(folder, "rss_jobs"))
+    atom = Counter(i["payload_id"] for i in atom_items(folder))
+    expected = {s["source_rank"]: [s["source_name"], 0, 0, 0, 0] for s in table_rows(folder, "sources")}
+    for p in table_rows(folder, "payloads"):
+        if p["source_rank"] not in expected:
+            continue
+        row = expected[p["source_rank"]]
+        row[1] += 1
+        reason = reasons.get(p["payload_id"])
+        row[2] += reason in ("http_status", "empty_body")
+        row[3] += reason == "malformed"
+        if reason is None:
+            if p["kind"] in ("rss", "rss_jobs"):
+                row[4] += rss[p["payload_id"]]
+            elif p["kind"] == "atom":
+                row[4] += atom[p["payload_id"]]
+            else:
+                doc = json.loads(p["body"])
+                row[4] += len(doc) if isinstance(doc, list) else len(doc["jobs"])
+    got = {r.source_rank: [r.source_name, r.payloads, r.failed, r.malformed, r.items]
+           for r in run.source_health(spark, folder).collect()}
+    assert got == expected
