@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import strip_ws
+from ingestkit.session import shared_dir
 
 
 def keep_first(df: DataFrame, key: str | Column, order: Sequence[str], carry: Sequence[str],
@@ -37,6 +38,7 @@ def ordinal(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
+    shared_dir(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
