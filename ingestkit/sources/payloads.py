@@ -266,6 +266,8 @@ def scan_rss_jobs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
 
 JOB_KINDS = ["board", "aggregator", "rss_jobs"]
 FEED_KINDS = ["rss", "atom"]
+
+
 def _no_text() -> Column:
     return F.lit(None).cast("string")
 
