@@ -21,8 +21,15 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read one input table stored as ``<base_dir>/<name>.parquet`` with its declared schema.
+
+    Declaring the schema skips reading file footers to infer it, and a table whose columns drifted
+    fails at the scan instead of deep inside a plan.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
