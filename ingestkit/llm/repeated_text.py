@@ -5,7 +5,8 @@ anchor: the least hash among the shorter strings inside it, which depends on the
 Neighbouring windows mostly share their anchor and travel together as one piece of text. A piece whose
 anchor occurs nowhere else holds no repeat, and of equal pieces one stands for all, so only what differs
 around a shared anchor is left to compare: those pieces get a suffix array, built by induced sorting, and the
-common prefixes of neighbouring suffixes show which windows repeat.
+common prefixes of neighbouring suffixes show which windows repeat. The few anchors that stand in very many
+texts would make that one huge task; their windows are counted by hash instead, which tasks can share.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from ingestkit.llm.tables import map_batches, read_corpus_table, utf8_texts
 from ingestkit.session import shared_dir
 
 GRAM_SHARE = 4       # anchors are hashes of strings a quarter as long as a window
-SORTED = 1 << 22     # bytes of pieces put into one suffix array, or one anchor's if those are more
+SORTED = 1 << 20     # bytes of pieces put into one suffix array, or one anchor's if those are more
+CROWD = 10_000       # pieces of one anchor from which their windows are spread over tasks by hash
 BREAK = b"\xff"      # occurs in no UTF-8 text
 
 _random = np.random.default_rng(400)
@@ -89,7 +91,8 @@ def anchored_pieces(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
                    ("anchor", pa.int64()), ("content", pa.int64()), ("again", pa.bool_())])
-CUT = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("size", pa.int32()), ("bytes", pa.binary())])
+CUT = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("size", pa.int32()), ("bytes", pa.binary()),
+                 ("windows", pa.list_(pa.int64()))])
 
 
 def pieces_of(docs: DataFrame, length: int) -> DataFrame:
@@ -166,6 +169,17 @@ def compare_pieces(pieces: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, f"anchor long, content long, size int, spans {SPANS}"))
 
 
+def count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """As `compare_pieces`, for pieces given by the hashes of their ``windows`` instead of their bytes."""
+    windows = pieces.select(*KEYS, F.posexplode("windows").alias("at", "window"))
+    place = F.xxhash64("content", "size", "at")
+    repeated = (windows.groupBy("anchor", "window").agg((F.min(place) != F.max(place)).alias("repeated"))
+                .filter("repeated").select("anchor", "window"))
+    return (windows.join(repeated, ["anchor", "window"]).groupBy(*KEYS)
+            .agg(F.array_sort(F.collect_set(F.struct(F.col("at").alias("start"), (F.col("at") + length).alias("end"))))
+                 .cast(SPANS).alias("spans")))
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, text_hash, spans``: repeated stretches of each text, judged over all different texts."""
     shared_dir(docs.sparkSession)
@@ -173,24 +187,31 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     shared = pieces.groupBy("anchor").agg(
         (F.min("place") != F.max("place")).alias("repeated"),
         ((F.min("content") != F.max("content")) | F.max("again")).alias("differ"),
-    ).filter("repeated or differ").select("anchor", "differ")
+        (F.count("anchor") > CROWD).alias("crowded"),
+    ).filter("repeated or differ").select("anchor", "differ", "crowded")
     pieces = pieces.join(shared, "anchor").checkpoint()
     contents = pieces.groupBy(*KEYS).agg(
-        (F.min("place") != F.max("place")).alias("repeated"), F.first("differ").alias("differ"),
+        (F.min("place") != F.max("place")).alias("repeated"), F.max("differ").alias("differ"),
+        F.max("crowded").alias("crowded"),
         F.min(F.struct("doc_id", "text_hash", "start")).alias("at"))
     wanted = (contents.filter("differ").groupBy("at.doc_id", "at.text_hash")
-              .agg(F.collect_list(F.struct(*KEYS, "at.start")).alias("wanted")))
+              .agg(F.collect_list(F.struct(*KEYS, "at.start", "crowded")).alias("wanted")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, wanted = utf8_texts(batch["text"]), batch["wanted"].to_pylist()
-        rows = [(w["anchor"], w["content"], w["size"], text[w["start"]:w["start"] + w["size"]])
-                for text, asked in zip(texts, wanted) for w in asked]
+        rows = []
+        for text, asked in zip(texts, wanted):
+            for w in asked:
+                piece = text[w["start"]:w["start"] + w["size"]]
+                hashes = WindowHashes(piece).all_of(length).view(np.int64) if w["crowded"] else None
+                rows.append((w["anchor"], w["content"], w["size"], None if w["crowded"] else piece, hashes))
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CUT)], schema=CUT)
 
     texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    compared = compare_pieces(
-        map_batches(_match(texts, wanted, "inner").select("text", "wanted"), cut,
-                    "anchor long, content long, size int, bytes binary"), length)
+    cut_out = map_batches(_match(texts, wanted, "inner").select("text", "wanted"), cut,
+                          "anchor long, content long, size int, bytes binary, windows array<long>").checkpoint()
+    compared = compare_pieces(cut_out.filter("windows is null").drop("windows"), length).union(
+        count_windows(cut_out.filter("windows is not null"), length))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     covered = contents.filter("repeated").select(*KEYS, whole.cast(SPANS).alias("spans")).union(
         compared.filter(F.size("spans") > 0))

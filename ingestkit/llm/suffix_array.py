@@ -50,7 +50,7 @@ def _sweeps(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, top: int)
 def _sweep(text: np.ndarray, kind: np.ndarray, seeds: np.ndarray, top: int, last: bool) -> np.ndarray:
     """Suffixes of a kind, bucket by bucket: each suffix in place puts the one before it next in its bucket."""
     sizes = np.bincount(text[kind], minlength=top)
-    out = np.empty(sizes.sum(), dtype=np.int64)
+    out = np.empty(sizes.sum(), dtype=np.int32)
     start = np.cumsum(sizes) - sizes
     free = start.copy()
     bounds = np.searchsorted(text[seeds], np.arange(top + 1))
@@ -117,7 +117,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     there are suffixes compared.
     """
     n = len(text)
-    previous = np.full(n, -1)
+    previous = np.full(n, -1, dtype=np.int32)
     previous[order[1:]] = order[:-1]
     fresh = np.ones(n, dtype=bool)
     fresh[1:] = (previous[1:] < 1) | (text[:-1] != text[np.maximum(previous[1:], 1) - 1])
