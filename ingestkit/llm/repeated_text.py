@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.suffix_array import common_prefixes, suffix_array
-from ingestkit.llm.tables import map_batches, read_corpus_table, utf8_texts
+from ingestkit.llm.tables import map_batches, read_corpus_table, stored, utf8_texts
 from ingestkit.session import shared_dir
 
 GRAM_SHARE = 4       # anchors are hashes of strings a quarter as long as a window
@@ -183,7 +183,7 @@ def count_windows(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, text_hash, spans``: repeated stretches of each text, judged over all different texts."""
     shared_dir(docs.sparkSession)
-    pieces = pieces_of(docs, length).withColumn("place", F.xxhash64("text_hash", "start")).checkpoint()
+    pieces = stored(pieces_of(docs, length), "pieces").withColumn("place", F.xxhash64("text_hash", "start"))
     shared = pieces.groupBy("anchor").agg(
         (F.min("place") != F.max("place")).alias("repeated"),
         ((F.min("content") != F.max("content")) | F.max("again")).alias("differ"),

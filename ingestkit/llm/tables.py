@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.session import ship_package
+from ingestkit.session import scratch_path, ship_package
 
 
 def read_corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,6 +32,13 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch
     return rows.mapInArrow(run, schema)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the shared folder as a compressed table and read again."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def is_held_out(doc_id) -> Column:
     """The fifth of documents whose labels are kept for measuring: crc32 of the id's text divisible by 5."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
