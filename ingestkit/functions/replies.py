@@ -15,8 +15,9 @@ REPLY_FIELDS_SCHEMA = (
     "struct<canonical_startup_name string, primary_product_name string, pricing_model string, "
     "company string, is_remote string, role_family string>"
 )
-# Strings are kept verbatim while white space between JSON tokens is dropped.
-_JSON_TOKENS = r"(\"(?:[^\"\\]|\\.)*\")|[ \t\n\r]+"
+# Strings are kept verbatim while white space between JSON tokens is dropped. The possessive repetition
+# keeps long strings from filling the matcher's stack.
+_JSON_TOKENS = r"(\"(?:[^\"\\]|\\.)*+\")|[ \t\n\r]+"
 
 
 def recover_json_expr(reply: Column) -> Column:

@@ -4,9 +4,9 @@ Plan shape:
 
 * names are made distinct first, so a hot employer is scored once, not once per posting;
 * exact matches are an equi-join on a case- and space-free key;
-* the remaining names are scored against every seed by token-sort similarity. The seeds travel as one
-  array, computed once as a scalar subquery (their count is checked first), and each name scores the
-  whole array inside one higher-order expression, so no pair table is built or shuffled;
+* the remaining names are scored against every seed by token-sort similarity. The seeds travel in
+  blocks; each name meets every block once and scores its whole array inside one higher-order
+  expression, so no pair table is built or shuffled and any number of seeds will do;
 * the similarity is ``200 * LCS / (len(a) + len(b))`` with LCS computed by the bit-parallel algorithm
   of Crochemore et al. (2001): one 64-bit word for seeds up to 62 characters, an array of words with
   carry propagation beyond that, both as native expressions.
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from ingestkit.functions.text import WS_CLASS, clean_company_name, match_key
 
 DEFAULT_THRESHOLD = 82.0
-# Seeds ride as one array value in every task, so their number is checked against this bound first.
-MAX_SEED_ARRAY = 50_000
+# A name is scored against a block of seeds at a time; salts spread the names of a block over tasks.
+SEEDS_PER_BLOCK = 1000
+SALTS = 16
 WORD_BITS = 62
 
 PATH_EMPTY = ""
@@ -121,27 +122,23 @@ def seed_keys(seeds: DataFrame) -> DataFrame:
     return best.select("key", F.col("s.seed_rank").alias("exact_rank"), F.col("s.seed_name").alias("exact_seed"))
 
 
-def checked_seed_count(seeds: DataFrame) -> int:
-    """Seeds are broadcast (as keys and as one array row); their number is checked first."""
-    n = seeds.count()
-    if n > MAX_SEED_ARRAY:
-        raise ValueError(f"{n} seeds exceed the broadcast limit of {MAX_SEED_ARRAY}; "
-                         "resolve against a smaller canonical list or raise MAX_SEED_ARRAY")
-    return n
-
-
-def _seed_list(seeds: DataFrame) -> DataFrame:
+def _seed_blocks(seeds: DataFrame) -> DataFrame:
+    """``block, seed_list``: seeds in blocks of neighbouring ranks, each an array by rank."""
     forms = seed_forms(seeds)
     by_rank = F.array_sort(
         F.collect_list(F.struct(*forms.columns)),
         lambda a, b: F.when(a["seed_rank"] < b["seed_rank"], -1).when(a["seed_rank"] > b["seed_rank"], 1)
         .otherwise(0),
     )
-    return forms.agg(by_rank.alias("seed_list"))
+    return forms.groupBy(_block_of(F.col("seed_rank")).alias("block")).agg(by_rank.alias("seed_list"))
+
+
+def _block_of(seed_rank: Column) -> Column:
+    return F.floor(seed_rank / SEEDS_PER_BLOCK).cast("int")
 
 
 def _with_exact(keyed: DataFrame, seeds: DataFrame) -> DataFrame:
-    return keyed.join(F.broadcast(seed_keys(seeds)), "key", "left").drop("key")
+    return keyed.join(seed_keys(seeds), "key", "left").drop("key")
 
 
 def _scores_expr() -> Column:
@@ -154,7 +151,9 @@ def _scores_expr() -> Column:
 
 
 def _with_scores(resolved: DataFrame, seeds: DataFrame, only_needed: bool = False) -> DataFrame:
-    """Adds ``scores`` (every seed, by rank) to names that have a cleaned form but no exact seed.
+    """Adds ``scores`` (a block's seeds, by rank) to names that have a cleaned form but no exact seed.
+
+    Such a name gets one row per block of seeds; other names keep one row without scores.
 
     With ``only_needed`` the other names are dropped first, so no later filter on ``scores`` can
     have the scoring copied into it.
@@ -164,9 +163,12 @@ def _with_scores(resolved: DataFrame, seeds: DataFrame, only_needed: bool = Fals
         resolved = resolved.filter(needs)
     prepared = resolved.withColumn("name_text", token_sort(F.col("clean_name"))).withColumn(
         "name_chars", F.expr(_chars("name_text")))
-    # The seed array is a scalar subquery: computed once, then read by every task as a value.
-    with_seeds = prepared.withColumn("seed_list", _seed_list(seeds).scalar())
-    return with_seeds.withColumn("scores", F.when(needs, _scores_expr())).drop("seed_list", "name_text", "name_chars")
+    numbers = seeds.agg(F.collect_set(_block_of(F.col("seed_rank"))).alias("numbers"))
+    spread = prepared.withColumn("block", F.explode_outer(F.when(needs, numbers.scalar()))).withColumn(
+        "salt", F.pmod(F.xxhash64("raw_name"), F.lit(SALTS)).cast("int"))
+    blocks = _seed_blocks(seeds).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread.join(blocks.hint("merge"), ["block", "salt"], "left").withColumn("scores", F.when(needs, _scores_expr())).drop(
+        "seed_list", "name_text", "name_chars", "block", "salt")
 
 
 def _best_of(scores: Column) -> Column:
@@ -182,6 +184,14 @@ def _best_of(scores: Column) -> Column:
     return F.when(F.size(scores) > 0, best)
 
 
+def _with_best(scored: DataFrame) -> DataFrame:
+    """One row per name with ``b``, the best seed of all blocks."""
+    best = scored.withColumn("b", _best_of(F.col("scores"))).withColumn("key", F.struct(
+        (-F.col("b.score")).alias("below"), F.col("b.seed_rank").alias("rank")))
+    first = F.min_by("b", F.when(F.col("b").isNotNull(), F.col("key")))
+    return best.groupBy("raw_name", "clean_name", "exact_rank", "exact_seed").agg(first.alias("b"))
+
+
 def clean_names(names: DataFrame, name_col: str = "raw_name") -> DataFrame:
     """Distinct non-null raw names with their cleaned form."""
     return (
@@ -200,14 +210,12 @@ def _keyed(names: DataFrame, name_col: str) -> DataFrame:
 
 def match_exact(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name") -> DataFrame:
     """Names whose cleaned key equals a seed key; the earliest seed wins; score 100."""
-    checked_seed_count(seeds)
     return _with_exact(_keyed(names, name_col), seeds).filter(F.col("exact_seed").isNotNull()).select(
         "raw_name", F.col("exact_seed").alias("seed_name"), F.col("exact_rank").alias("seed_rank"),
         F.lit(100.0).alias("score"))
 
 
 def _scored_names(names: DataFrame, seeds: DataFrame, name_col: str, only_needed: bool = False) -> DataFrame:
-    checked_seed_count(seeds)
     return _with_scores(_with_exact(_keyed(names, name_col), seeds), seeds, only_needed)
 
 
@@ -224,7 +232,7 @@ def match_fuzzy(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name")
 
 def best_candidate(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name") -> DataFrame:
     scored = _scored_names(names, seeds, name_col, only_needed=True)
-    return scored.select("raw_name", _best_of(F.col("scores")).alias("b")).select(
+    return _with_best(scored).select(
         "raw_name", F.col("b.seed_rank").alias("seed_rank"), F.col("b.seed_name").alias("seed_name"),
         F.col("b.score").alias("score"))
 
@@ -233,7 +241,7 @@ def resolve_names(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name"
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Distinct raw names (null and '' included) to canonical_name, path and score, in one pass."""
     scored = _scored_names(names, seeds, name_col)
-    best = scored.withColumn("b", _best_of(F.col("scores")))
+    best = _with_best(scored)
     raw, clean = F.col("raw_name"), F.col("clean_name")
     empty = raw.isNull() | (raw == "")
     exact = F.col("exact_seed").isNotNull()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingestkit.functions.replies import reply_fields
 from ingestkit.functions.text import (
     classify_pricing_expr, coerce_pricing_expr, first_filled, product_company_name,
 )
@@ -189,7 +190,7 @@ def coerce_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     rec = recovered(inp.replies.filter(F.col("task") == "product")).filter(F.col("json").isNotNull())
     rec = rec.filter(F.array_contains(F.json_object_keys(F.col("json")), "pricing_model"))
-    label = F.get_json_object(F.col("json"), "$.pricing_model")
+    label = reply_fields(F.col("json"))["pricing_model"]
     return rec.select("reply_id", label.alias("label"), coerce_pricing_expr(label).alias("pricing_model"))
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +77,13 @@ def usable_reply(task: str, reply: str | None) -> bool:
 
 
 def call_providers(prompts: pd.DataFrame, providers: Sequence[Callable[[str], str]], policy: RetryPolicy,
-                   sleep: Callable[[float], None], seed: int = 0) -> pd.DataFrame:
-    """Try providers in rank order per prompt; a provider that exhausts its retries is dropped."""
+                   sleep: Callable[[float], None], seed: int = 0, alive: list[bool] | None = None) -> pd.DataFrame:
+    """Try providers in rank order per prompt; a provider that exhausts its retries is dropped.
+
+    ``alive`` remembers which providers are left, for the next batch of the same task.
+    """
     rng = random.Random(seed)
-    alive = [True] * len(providers)
+    alive = [True] * len(providers) if alive is None else alive
     out = []
     for task, subject, prompt in zip(prompts["task"], prompts["subject_key"], prompts["prompt"]):
         for rank, provider in enumerate(providers, start=1):
@@ -114,28 +118,15 @@ def collect(prompts: DataFrame, providers: Sequence[Callable[[str], str]], polic
     pol = policy or RetryPolicy()
 
     def run(batches):
-        for pdf in batches:
+        alive, task = [True] * len(providers), TaskContext.get()
+        for number, pdf in enumerate(batches):
             if len(pdf):
-                yield call_providers(pdf, providers, pol, sleep)
+                seed = number * 1_000_003 + (task.partitionId() if task else 0)
+                yield call_providers(pdf, providers, pol, sleep, seed, alive)
 
     return prompts.select("task", "subject_key", "prompt").mapInPandas(run, REPLY_SCHEMA)
 
 
-class OfflineProvider:
-    """A stand-in provider for runs without model access.
-
-    It echoes the directory name and leaves every label open (null), so a reply is well formed but
-    decides nothing a real model would; use it to exercise the call path, not to enrich data.
-    """
-
-    def __call__(self, prompt: str) -> str:
-        fields = dict(line.split(": ", 1) for line in prompt.splitlines() if ": " in line)
-        if "Title" in fields:
-            return json.dumps({"company": "Unknown", "is_remote": None, "role_family": None})
-        name = fields.get("Name", "")
-        return json.dumps({"canonical_startup_name": name, "primary_product_name": name, "pricing_model": None})
-
-
 def prompts_of(inp: Inputs) -> DataFrame:
     return product_prompts(P.scan_companies(inp.payloads)).unionByName(
         job_prompts(job_postings(inp.payloads, inp.sources)))
@@ -145,7 +136,6 @@ def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     return prompts_of(Inputs(spark, base_dir))
 
 
-def collect_replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replies for every prompt of the input folder, from the offline stand-in provider."""
-    return collect(prompts_of(Inputs(spark, base_dir)), [OfflineProvider()], sleep=lambda s: None)
-
+def collect_replies(spark: SparkSession, base_dir: str, providers: Sequence[Callable[[str], str]] = ()) -> DataFrame:
+    """Replies of the given providers for every prompt of the input folder; without any there are none."""
+    return collect(prompts_of(Inputs(spark, base_dir)), providers)

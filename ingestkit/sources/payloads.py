@@ -24,17 +24,14 @@ DIRECTORY_SCHEMA = (
 TEAM_SIZE_SCHEMA = "array<struct<team_size variant>>"
 DAILY_PAPERS_SCHEMA = (
     "array<struct<publishedAt string, paper struct<id string, title string, githubRepo string, "
-    "publishedAt string, authors array<struct<name string>>>>>"
-)
-# location is read as text so that an odd value spoils only its own posting.
-BOARD_SCHEMA = (
-    "struct<jobs array<struct<absolute_url string, updated_at string, title string, location string, "
-    "content string>>, _corrupt_record string>"
-)
-AGGREGATOR_SCHEMA = (
-    "struct<jobs array<struct<url string, publication_date string, title string, company_name string, "
-    "description string>>, _corrupt_record string>"
+    "publishedAt string, authors array<string>>>>"
 )
+# Postings, their locations and authors are read as text first, so that an odd one spoils only itself.
+JOBS_SCHEMA = "struct<jobs array<string>, _corrupt_record string>"
+POSTING_SCHEMAS = {
+    "board": "struct<absolute_url string, updated_at string, title string, location string, content string>",
+    "aggregator": "struct<url string, publication_date string, title string, company_name string, description string>",
+}
 RSS_SCHEMA = (
     "channel struct<item array<struct<title string, link string, pubDate string, description string>>>, "
     "_corrupt_record string"
@@ -54,19 +51,34 @@ def _xml_root(body: Column, root: str) -> Column:
     return body.rlike(prolog + rf"<{root}[\s/>]")
 
 
+def _xml_ends(body: Column, root: str) -> Column:
+    """Nothing but comments and white space follows the root element."""
+    return body.rlike(rf"(?s)(?:</{root}[ \t\r\n]*>|<{root}[^<>]*/>)(?:[ \t\r\n]|<!--.*?-->)*+$")
+
+
 def _json_starts(body: Column, char: str) -> Column:
     return body.rlike(r"^[ \t\r\n]*" + "\\" + char)
 
 
+def _one_json_value(body: Column) -> Column:
+    """No other text follows the document: in brackets it is an array of one value."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def postings(kind: str, doc: Column) -> Column:
+    """The postings of a board or aggregator document in their places; null for one that is not an object."""
+    return F.transform(doc["jobs"], lambda text: F.when(
+        _json_starts(text, "{"), F.from_json(text, POSTING_SCHEMAS[kind], JSON_OPTIONS)))
+
+
 def parse_body(kind: str, body: Column) -> Column:
     if kind == "directory":
         return F.from_json(body, DIRECTORY_SCHEMA, JSON_OPTIONS)
     if kind == "daily_papers":
         return F.from_json(body, DAILY_PAPERS_SCHEMA, JSON_OPTIONS)
-    if kind == "board":
-        return F.from_json(body, BOARD_SCHEMA, JSON_OPTIONS)
-    if kind == "aggregator":
-        return F.from_json(body, AGGREGATOR_SCHEMA, JSON_OPTIONS)
+    if kind in POSTING_SCHEMAS:
+        return F.from_json(body, JOBS_SCHEMA, JSON_OPTIONS)
     if kind in ("rss", "rss_jobs"):
         return F.from_xml(body, RSS_SCHEMA, XML_OPTIONS)
     if kind == "atom":
@@ -76,10 +88,11 @@ def parse_body(kind: str, body: Column) -> Column:
 
 def _top_level_ok(kind: str, body: Column) -> Column:
     if kind in ("directory", "daily_papers"):
-        return _json_starts(body, "[")
+        return _json_starts(body, "[") & _one_json_value(body)
     if kind in ("board", "aggregator"):
-        return _json_starts(body, "{")
-    return _xml_root(body, "feed" if kind == "atom" else "rss")
+        return _json_starts(body, "{") & _one_json_value(body)
+    root = "feed" if kind == "atom" else "rss"
+    return _xml_root(body, root) & _xml_ends(body, root)
 
 
 def _doc_ok(kind: str, d: Column) -> Column:
@@ -184,7 +197,7 @@ def scan_daily_papers(payloads: DataFrame) -> DataFrame:
         *PAYLOAD_COLUMNS, "pos",
         paper["id"].alias("paper_id"), paper["title"].alias("title"), paper["githubRepo"].alias("github_repo"),
         paper["publishedAt"].alias("paper_published_at"), it["publishedAt"].alias("listing_published_at"),
-        F.coalesce(F.transform(paper["authors"], lambda a: a["name"]), F.array().cast("array<string>"))
+        F.coalesce(F.transform(paper["authors"], lambda a: F.get_json_object(a, "$.name")), F.array().cast("array<string>"))
         .alias("authors"),
     )
 
@@ -226,7 +239,7 @@ def _location_name(raw: Column) -> Column:
 
 def scan_board_jobs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     it = F.col("it")
-    items = _explode(parsed(payloads, "board"), F.col("doc.jobs")).select(
+    items = _explode(parsed(payloads, "board"), postings("board", F.col("doc"))).filter(it.isNotNull()).select(
         *PAYLOAD_COLUMNS, "pos",
         it["absolute_url"].alias("url"), it["updated_at"].alias("date_raw"), it["title"].alias("title"),
         _location_name(it["location"]).alias("location"), it["content"].alias("description"),
@@ -236,7 +249,7 @@ def scan_board_jobs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
 
 def scan_aggregator_jobs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     it = F.col("it")
-    items = _explode(parsed(payloads, "aggregator"), F.col("doc.jobs")).select(
+    items = _explode(parsed(payloads, "aggregator"), postings("aggregator", F.col("doc"))).filter(it.isNotNull()).select(
         *PAYLOAD_COLUMNS, "pos",
         it["url"].alias("url"), it["publication_date"].alias("date_raw"), it["title"].alias("title"),
         it["company_name"].alias("company"), it["description"].alias("description"),
@@ -299,13 +312,14 @@ def job_items(payloads: DataFrame) -> DataFrame:
     """
     kind, body = F.col("kind"), F.col("body")
     items = (
-        F.when(kind == "board", F.transform(checked_doc("board", body)["jobs"], _board_item))
-        .when(kind == "aggregator", F.transform(checked_doc("aggregator", body)["jobs"], _aggregator_item))
+        F.when(kind == "board", F.transform(postings("board", checked_doc("board", body)), lambda j: F.when(j.isNotNull(), _board_item(j))))
+        .when(kind == "aggregator", F.transform(postings("aggregator", checked_doc("aggregator", body)),
+                                                  lambda j: F.when(j.isNotNull(), _aggregator_item(j))))
         .when(kind == "rss_jobs", F.transform(checked_doc("rss_jobs", body)["channel"]["item"], _rss_job_item))
     )
     rows = fetched_kinds(payloads, JOB_KINDS).select(*PAYLOAD_COLUMNS, items.alias("items"))
     it = F.col("it")
-    return _explode(rows, F.col("items")).select(
+    return _explode(rows, F.col("items")).filter(it.isNotNull()).select(
         *PAYLOAD_COLUMNS, "pos", *[it[c].alias(c) for c in
                                    ["url", "date_raw", "title", "company", "location", "description"]])
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,10 +9,6 @@ from ingestkit.session import build_session
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="ingestkit-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="ingestkit-test-ckpt-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
     session.stop()
 
