@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,22 +28,24 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SHORT = 32            # pieces up to this many bytes are merged side by side
-BLOCK = 1 << 19       # byte positions merged side by side at most
-REMEMBERED = 300_000  # pieces a worker remembers before it starts afresh
+BLOCK = 1 << 17       # byte positions merged side by side at most
+REMEMBERED = 150_000  # pieces a worker remembers before it starts afresh
+SLICE = 1 << 20       # bytes of texts split into pieces at a time, or one text if it has more
 NONE = 1 << 60
 POSITION = (1 << 32) - 1
 
 
+def read_tokens(rank_lines: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, which are their ids, from lines of a base64 token and a rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 class ByteBpe:
-    """Encoder and decoder for one rank file: lines of a base64 token and its rank, which is its id."""
+    """Encoder for one rank file."""
 
     def __init__(self, rank_lines: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.ranks = ranks
+        self.ranks = ranks = read_tokens(rank_lines)
         self.pieces: dict[str, bytes] = {}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: rank for t, rank in ranks.items()
                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
@@ -58,9 +61,6 @@ class ByteBpe:
         self._learn(set(chain.from_iterable(split)).difference(self.pieces))
         return [np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32) for pieces in split]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces, each as the bytes of an int32 array."""
         by_width: dict[int, tuple[list[str], list[bytes]]] = {}
@@ -183,6 +183,24 @@ def bpe_of(rank_lines: bytes) -> ByteBpe:
     return ByteBpe(rank_lines)
 
 
+@lru_cache(maxsize=2)
+def token_table(rank_lines: bytes) -> list[bytes]:
+    """The bytes of every token by its id, all that decoding needs."""
+    ranks = read_tokens(rank_lines)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def slices_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, about ``SLICE`` bytes at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts.slice(start, end - start)
+
+
 def read_ranks(folder: str | None = None) -> bytes:
     """The rank file's content; the folder defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
@@ -199,9 +217,8 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe, starts, parts = bpe_of(shared.value), [0], []
-        texts = [text or "" for text in batch["text"].to_pylist()]
-        for first in range(0, len(texts), 500):
-            for ids in bpe.encode(texts[first:first + 500]):
+        for texts in slices_of(batch["text"]):
+            for ids in bpe.encode([text or "" for text in texts.to_pylist()]):
                 starts.append(starts[-1] + len(ids))
                 parts.append(ids)
         tokens = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate(parts)))
@@ -215,10 +232,10 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe = bpe_of(shared.value)
+        token = token_table(shared.value).__getitem__
         starts = batch["token_ids"].offsets.to_numpy()
         ids = batch["token_ids"].values.to_numpy()
-        decoded = pa.array([bpe.decode(ids[a:b]) for a, b in zip(starts, starts[1:])], pa.binary())
+        decoded = pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(starts, starts[1:])], pa.binary())
         return pa.RecordBatch.from_arrays([batch["doc_id"], batch["token_ids"], decoded],
                                           ["doc_id", "token_ids", "decoded"])
 
