@@ -26,6 +26,9 @@ from ingestkit.sources.tables import Inputs
 
 PER_HOST = 10
 TIMEOUT_S = 12.0
+CONNECTIONS = 64  # of one task at the same time
+# Many sites refuse requests that do not say what they accept and who asks.
+HEADERS = {"User-Agent": "Mozilla/5.0 (compatible; ingestkit)", "Accept": "text/html,application/xhtml+xml,*/*;q=0.8"}
 FETCH_SCHEMA = "url string, host string, status int, body string, error string"
 
 Transport = Callable[[str], tuple[int, str | None]]
@@ -34,7 +37,7 @@ Transport = Callable[[str], tuple[int, str | None]]
 def http_transport(url: str, timeout: float = TIMEOUT_S) -> tuple[int, str | None]:
     """GET a URL; non-200 answers keep their status, network failures are status 0."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=HEADERS), timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, None
@@ -79,12 +82,14 @@ def fetch(urls: DataFrame, transport: Transport = http_transport, per_host: int
     slotted = distinct.select(
         "url", F.coalesce(F.lower(F.expr("try_parse_url(url, 'HOST')")), F.lit("")).alias("host"),
         F.pmod(F.xxhash64("url"), F.lit(per_host)).alias("slot"))
-    spread = slotted.repartition("host", "slot").sortWithinPartitions("host", "slot")
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With a fixed number of tasks Spark does not merge them, small as the rows are.
+    spread = slotted.repartition(tasks, "host", "slot").sortWithinPartitions("host", "slot")
 
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                yield fetch_batch(pdf, transport)
+                yield fetch_batch(pdf, transport, CONNECTIONS)
 
     return spread.mapInPandas(run, FETCH_SCHEMA)
 
@@ -116,11 +121,6 @@ def fetch_with_archive(inp: Inputs, transport: Transport = http_transport, per_h
     return cached.unionByName(fetched)
 
 
-def offline_transport(url: str) -> tuple[int, str | None]:
-    """A transport for hosts without network access: every request fails as a network error."""
-    return 0, None
-
-
-def fetch_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+def fetch_urls(spark: SparkSession, base_dir: str, transport: Transport = http_transport) -> DataFrame:
     """Pages for every article and repository link of the input folder, archive first."""
-    return fetch_with_archive(Inputs(spark, base_dir), offline_transport)
+    return fetch_with_archive(Inputs(spark, base_dir), transport)

@@ -58,10 +58,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
 
 
 def run_stream(spark: SparkSession, landing_dir: str, inp: Inputs, out_dir: str,
-               files_per_batch: int = 1) -> DataFrame:
-    """Process every payload file landed so far (oldest first) and return all emitted URLs."""
-    stream = (spark.readStream.schema(SCHEMAS["payloads"]).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
+               files_per_batch: int | None = 1) -> DataFrame:
+    """Process every payload file landed so far (oldest first) and return all emitted URLs.
+
+    Without ``files_per_batch`` all files that are new make one batch.
+    """
+    reader = spark.readStream.schema(SCHEMAS["payloads"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, int(batch_id), inp, out_dir)
