@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import WS_CLASS, clean_company_name, match_key
+from ingestkit.session import stored
 
 DEFAULT_THRESHOLD = 82.0
 # A name is scored against a block of seeds at a time; salts spread the names of a block over tasks.
@@ -259,10 +260,12 @@ def attach_resolution(rows: DataFrame, name_col: str, seeds: DataFrame, out_col:
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add the canonical name of ``name_col`` to every row; rows are never merged.
 
-    Adds ``<out_col>`` plus ``_path`` and ``_score`` for the mapping log. The mapping holds one row
-    per distinct name, so the join back is the only shuffle of the rows; AQE splits a hot name's
-    partition when one employer dominates.
+    Adds ``<out_col>`` plus ``_path`` and ``_score`` for the mapping log. The rows are stored first, as
+    both their distinct names and the join back read them. The mapping holds one row per distinct name,
+    so the join back is the only shuffle of the rows; AQE splits a hot name's partition when one employer
+    dominates.
     """
+    rows = stored(rows, "to-resolve")
     mapping = resolve_names(rows.select(name_col), seeds, name_col, threshold).select(
         F.col("raw_name").alias("_raw"), F.col("canonical_name").alias(out_col),
         F.col("path").alias("_path"), F.col("score").alias("_score"))

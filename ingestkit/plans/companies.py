@@ -15,6 +15,7 @@ from ingestkit.functions.text import (
 )
 from ingestkit.operators import resolve as R
 from ingestkit.operators.replies import first_valid, recovered, validated
+from ingestkit.plans.publish import publish
 from ingestkit.sources import payloads as P
 from ingestkit.sources.tables import Inputs
 
@@ -70,9 +71,15 @@ def enriched(companies: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def first_listings(inp: Inputs, n: int) -> DataFrame:
+    """The first ``n`` active companies of the directory with their employee counts."""
+    return first_n(P.scan_companies(inp.payloads, employees=True), n)
+
+
 def startups_table(inp: Inputs, n: int, source_name: str = DIRECTORY_SOURCE_NAME,
-                   url_prefix: str = DIRECTORY_URL_PREFIX) -> DataFrame:
-    rows = first_n(P.scan_companies(inp.payloads), n)
+                   url_prefix: str = DIRECTORY_URL_PREFIX, firsts: DataFrame | None = None) -> DataFrame:
+    """The startups table with the columns of its name resolution; ``firsts`` as in `products_table`."""
+    rows = first_listings(inp, n) if firsts is None else firsts
     resolved = R.attach_resolution(rows, "name", inp.seeds, "entity_name")
     return resolved.select(
         "payload_id", "pos", F.lit("1.0").alias("schema_version"), F.lit("STARTUP").alias("record_type"),
@@ -81,8 +88,12 @@ def startups_table(inp: Inputs, n: int, source_name: str = DIRECTORY_SOURCE_NAME
 
 
 def products_table(inp: Inputs, n: int, source_name: str = DIRECTORY_SOURCE_NAME,
-                   url_prefix: str = DIRECTORY_URL_PREFIX) -> DataFrame:
-    rows = enriched(first_n(P.scan_companies(inp.payloads), n), inp.replies)
+                   url_prefix: str = DIRECTORY_URL_PREFIX, firsts: DataFrame | None = None) -> DataFrame:
+    """The products table with the columns of its name resolution.
+
+    ``firsts`` may pass in the first ``n`` companies already read for this run.
+    """
+    rows = enriched(first_n(P.scan_companies(inp.payloads), n) if firsts is None else firsts, inp.replies)
     named = rows.withColumn("raw_startup", F.coalesce(first_filled(F.col("startup_name")), F.col("name"))).withColumn(
         "product", F.coalesce(first_filled(F.col("product_name")), F.col("raw_startup")))
     resolved = R.attach_resolution(named, "raw_startup", inp.seeds, "startup")
@@ -97,6 +108,8 @@ STARTUP_COLUMNS = ["payload_id", "pos", "schema_version", "record_type", "source
                    "employee_count"]
 PRODUCT_COLUMNS = ["payload_id", "pos", "schema_version", "record_type", "source_name", "source_url", "startup_name",
                    "product_name", "pricing_model"]
+STARTUP_NAMES = ("name", "entity_name")  # raw and canonical, for the mapping log
+PRODUCT_NAMES = ("raw_startup", "startup_name")
 
 
 # ---- queries over an input folder --------------------------------------------------------------
@@ -125,7 +138,7 @@ def fill_fallbacks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_team_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _companies(spark, base_dir).select("payload_id", "pos", "employee_count")
+    return P.scan_companies(Inputs(spark, base_dir).payloads, employees=True).select("payload_id", "pos", "employee_count")
 
 
 def classify_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,12 +207,14 @@ def coerce_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.select("reply_id", label.alias("label"), coerce_pricing_expr(label).alias("pricing_model"))
 
 
-def build_startups(spark: SparkSession, base_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    return startups_table(Inputs(spark, base_dir), n).select(*STARTUP_COLUMNS)
+def build_startups(spark: SparkSession, base_dir: str, n: int = DEFAULT_N, out_dir: str | None = None) -> DataFrame:
+    """Startups with canonical names; with ``out_dir`` the table and its part of the mapping log are written there."""
+    return publish(startups_table(Inputs(spark, base_dir), n), STARTUP_COLUMNS, out_dir, "startups", STARTUP_NAMES)
 
 
-def build_products(spark: SparkSession, base_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    return products_table(Inputs(spark, base_dir), n).select(*PRODUCT_COLUMNS)
+def build_products(spark: SparkSession, base_dir: str, n: int = DEFAULT_N, out_dir: str | None = None) -> DataFrame:
+    """Products with pricing; with ``out_dir`` the table and its part of the mapping log are written there."""
+    return publish(products_table(Inputs(spark, base_dir), n), PRODUCT_COLUMNS, out_dir, "products", PRODUCT_NAMES)
 
 
 def pricing_mix(spark: SparkSession, base_dir: str, n: int = DEFAULT_N) -> DataFrame:

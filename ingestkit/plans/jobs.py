@@ -7,7 +7,7 @@ per URL in source order wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.dates import with_date
@@ -17,7 +17,9 @@ from ingestkit.functions.text import (
 from ingestkit.operators import resolve as R
 from ingestkit.operators.common import drop_seen as drop_seen_rows
 from ingestkit.operators.common import keep_first, ordinal
+from ingestkit.operators.ledger import with_ledger, write_ledger_partition
 from ingestkit.operators.replies import first_valid
+from ingestkit.plans.publish import publish
 from ingestkit.session import ts_literal, utc_date, utc_text
 from ingestkit.sources import payloads as P
 from ingestkit.sources.tables import Inputs
@@ -87,15 +89,23 @@ def stamped(rows: DataFrame, as_of) -> DataFrame:
         "published_text", utc_text(F.col("published_at"))).withColumn("date_imputed", F.col("ts").isNull())
 
 
+def remote_rule() -> Column:
+    return flag_remote_expr(F.col("title"), F.col("location"), F.col("description"))
+
+
 def job_candidates(inp: Inputs, as_of) -> DataFrame:
-    """Postings that pass freshness and the ledger filter, with the trimmed ``url``."""
-    dated = with_job_dates(job_postings(inp.payloads, inp.sources))
-    return drop_seen_rows(fresh(dated, as_of).withColumnRenamed("url", "raw_url"), "raw_url", inp.seen_urls)
+    """Postings that pass freshness and the ledger filter, with the trimmed ``url``.
+
+    Descriptions only tell whether a job is remote, so that flag stands for them from here on.
+    """
+    rows = fresh(with_job_dates(job_postings(inp.payloads, inp.sources)), as_of)
+    flagged = rows.withColumn("reads_remote", remote_rule()).drop("description")
+    return drop_seen_rows(flagged.withColumnRenamed("url", "raw_url"), "raw_url", inp.seen_urls)
 
 
 def first_postings(inp: Inputs, as_of) -> DataFrame:
     """The first accepted posting per URL, carrying the columns the jobs table needs."""
-    carry = ["ts", "title", "company", "location", "description"]
+    carry = ["ts", "title", "company", "location", "reads_remote"]
     return keep_first(job_candidates(inp, as_of), "url", SOURCE_ORDER, carry, key_name="url")
 
 
@@ -107,15 +117,17 @@ def job_replies(replies: DataFrame) -> DataFrame:
         F.col("is_remote").alias("reply_remote"), F.col("fields.role_family").alias("reply_role"))
 
 
-def enriched(rows: DataFrame, replies: DataFrame, url_col: str = "url") -> DataFrame:
-    """Company, remote flag and role family from the first valid job reply, else the rules."""
+def enriched(rows: DataFrame, replies: DataFrame, url_col: str = "url", remote: Column | None = None) -> DataFrame:
+    """Company, remote flag and role family from the first valid job reply, else the rules.
+
+    ``remote`` is what the rule for remote jobs says, where that is known already.
+    """
     joined = rows.join(job_replies(replies), strip_ws(rows[url_col]) == F.col("_subject"), "left")
     has = F.col("_subject").isNotNull()
     return joined.select(
         *rows.columns,
         F.when(has, F.col("reply_company")).otherwise(F.lit(UNKNOWN)).alias("extracted_company"),
-        F.when(has, F.col("reply_remote"))
-        .otherwise(flag_remote_expr(F.col("title"), F.col("location"), F.col("description"))).alias("is_remote"),
+        F.when(has, F.col("reply_remote")).otherwise(remote_rule() if remote is None else remote).alias("is_remote"),
         F.when(has, F.col("reply_role")).otherwise(classify_role_expr(F.col("title"))).alias("role_family"),
         F.when(has, F.col("provider_rank")).alias("provider_rank"),
     )
@@ -134,7 +146,7 @@ def jobs_table(inp: Inputs, as_of, news_urls: DataFrame | None = None, firsts: D
     if news_urls is not None:
         firsts = firsts.join(news_urls.select(F.col("url").alias("_news")), F.col("url") == F.col("_news"),
                              "left_anti")
-    rows = enriched(firsts, inp.replies).withColumn(
+    rows = enriched(firsts, inp.replies, remote=F.col("reads_remote")).withColumn(
         "chosen", chosen_company(F.col("extracted_company"), F.col("company")))
     resolved = R.attach_resolution(rows, "chosen", inp.seeds, "canonical_company")
     return stamped(resolved, as_of).select(
@@ -143,6 +155,7 @@ def jobs_table(inp: Inputs, as_of, news_urls: DataFrame | None = None, firsts: D
         "is_remote", "role_family", F.col("chosen").alias("raw_company"), "location", "_path", "_score")
 
 
+JOB_NAMES = ("raw_company", "company")  # raw and canonical, for the mapping log
 JOBS_COLUMNS = ["url", "schema_version", "record_type", "title", "company", "published_at", "published_text",
                 "date_imputed", "is_remote", "role_family"]
 
@@ -221,8 +234,7 @@ def classify_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 def flag_remote(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     return job_postings(inp.payloads, inp.sources).select(
-        "payload_id", "pos",
-        flag_remote_expr(F.col("title"), F.col("location"), F.col("description")).alias("is_remote"))
+        "payload_id", "pos", remote_rule().alias("is_remote"))
 
 
 def enrich_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,10 +251,21 @@ def choose_company(spark: SparkSession, base_dir: str) -> DataFrame:
                        chosen_company(F.col("extracted_company"), F.col("company")).alias("company"))
 
 
-def build_jobs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def build_jobs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+               run_id: int | None = None) -> DataFrame:
+    """New postings with canonical employers, without URLs that are news in the same run.
+
+    With ``out_dir`` the table and its part of the mapping log are written there, and then its URLs to the
+    ledger in that folder, so that later runs leave them out.
+    """
     from ingestkit.plans.news import news_urls
     inp = Inputs(spark, base_dir)
-    return jobs_table(inp, as_of, news_urls(inp, as_of)).select(*JOBS_COLUMNS)
+    if out_dir:
+        inp, run_id = with_ledger(inp, f"{out_dir}/ledger", run_id)
+    jobs = publish(jobs_table(inp, as_of, news_urls(inp, as_of)), JOBS_COLUMNS, out_dir, "jobs", JOB_NAMES)
+    if out_dir:
+        write_ledger_partition(jobs, f"{out_dir}/ledger", run_id, "jobs")
+    return jobs
 
 
 def new_jobs_by_employer_role(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -14,8 +14,10 @@ from ingestkit.functions.html import article_views_udf, page_views_udf, phrase_v
 from ingestkit.functions.text import WS_CLASS, boilerplate_expr, collapse_ws, strip_ws
 from ingestkit.operators.common import drop_seen as drop_seen_rows
 from ingestkit.operators.common import keep_first, ordinal
+from ingestkit.operators.ledger import with_ledger, write_ledger_partition
 from ingestkit.plans.jobs import DEFAULT_AS_OF, SOURCE_ORDER, fresh, stamped
-from ingestkit.session import ship_package
+from ingestkit.plans.publish import publish
+from ingestkit.session import ship_package, stored
 from ingestkit.sources import payloads as P
 from ingestkit.sources.tables import Inputs
 
@@ -114,8 +116,11 @@ def chosen_fetches(urls: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def bodies(urls: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each URL with its chosen fetch, fetch_ok and extracted full_text; failed fetches keep their row."""
-    chosen = chosen_fetches(urls, articles)
+    """Each URL with its chosen fetch, fetch_ok and extracted full_text; failed fetches keep their row.
+
+    The choice is stored, so that Spark knows how small it is before it joins the pages.
+    """
+    chosen = stored(chosen_fetches(urls, articles), "chosen-fetches")
     pages = articles.select("fetch_id", "status", "html").join(chosen, "fetch_id", "inner")
     texts = page_views(pages, phrases=False).select(
         "url", "fetch_id", ((F.col("status") == P.OK) & F.col("html").isNotNull() & (F.col("html") != ""))
@@ -128,7 +133,7 @@ def bodies(urls: DataFrame, articles: DataFrame) -> DataFrame:
 
 def news_table(inp: Inputs, as_of, firsts: DataFrame | None = None) -> DataFrame:
     """The news table; ``firsts`` may pass in ``first_items`` already computed for this run."""
-    firsts = first_items(inp, as_of) if firsts is None else firsts
+    firsts = stored(first_items(inp, as_of), "first-news") if firsts is None else firsts
     with_text = bodies(firsts, inp.articles)
     return stamped(with_text, as_of).select(
         "url", F.lit("1.0").alias("schema_version"), F.lit("NEWS").alias("record_type"), "source_name", "title",
@@ -204,9 +209,18 @@ def truncate_text(spark: SparkSession, base_dir: str, cap: int = PROMPT_CAP) ->
 
 def attach_bodies(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = Inputs(spark, base_dir)
-    return bodies(first_items(inp, as_of).select("url"), inp.articles).select(
+    return bodies(stored(news_urls(inp, as_of), "news-urls"), inp.articles).select(
         "url", "fetch_id", "fetch_ok", "full_text")
 
 
-def build_news(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return news_table(Inputs(spark, base_dir), as_of)
+def build_news(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+               run_id: int | None = None) -> DataFrame:
+    """New articles with their text; with ``out_dir`` the table and then its URLs are written as by `build_jobs`."""
+    inp = Inputs(spark, base_dir)
+    if out_dir:
+        inp, run_id = with_ledger(inp, f"{out_dir}/ledger", run_id)
+    table = news_table(inp, as_of)
+    news = publish(table, table.columns, out_dir, "news")
+    if out_dir:
+        write_ledger_partition(news, f"{out_dir}/ledger", run_id, "news")
+    return news

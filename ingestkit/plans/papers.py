@@ -17,6 +17,7 @@ from ingestkit.functions.links import (
 from ingestkit.functions.text import first_filled
 from ingestkit.operators.common import keep_first
 from ingestkit.session import as_day
+from ingestkit.plans.publish import publish
 from ingestkit.sources import payloads as P
 from ingestkit.sources.tables import Inputs
 
@@ -162,8 +163,10 @@ def attach_stars(spark: SparkSession, base_dir: str, as_of_date=DEFAULT_AS_OF_DA
     return papers_table(inp, as_of_date, n).select("paper_id", "github_url", "github_stars")
 
 
-def build_papers(spark: SparkSession, base_dir: str, as_of_date=DEFAULT_AS_OF_DATE, n: int = DEFAULT_N) -> DataFrame:
-    return papers_table(Inputs(spark, base_dir), as_of_date, n).select(*PAPER_COLUMNS)
+def build_papers(spark: SparkSession, base_dir: str, as_of_date=DEFAULT_AS_OF_DATE, n: int = DEFAULT_N,
+                 out_dir: str | None = None) -> DataFrame:
+    """The newest papers with code and their repository stars; with ``out_dir`` the table is written there."""
+    return publish(papers_table(Inputs(spark, base_dir), as_of_date, n), PAPER_COLUMNS, out_dir, "papers")
 
 
 def top_starred_papers(spark: SparkSession, base_dir: str, as_of_date=DEFAULT_AS_OF_DATE, n: int = DEFAULT_N,

@@ -17,7 +17,7 @@ from ingestkit.sources.tables import Inputs
 def current_listings(inp: Inputs) -> DataFrame:
     """Active directory companies with their pricing: the latest row of each slug, and all rows without one."""
     kept = ["name", "status", "website", "employee_count", "pricing_model"]
-    rows = C.enriched(P.scan_companies(inp.payloads), inp.replies).withColumn(
+    rows = C.enriched(P.scan_companies(inp.payloads, employees=True), inp.replies).withColumn(
         "pricing_model", coerce_pricing_expr(F.col("pricing")))
     has_slug = F.coalesce(F.col("slug") != "", F.lit(False))
     own = F.when(~has_slug, F.struct("payload_id", "pos"))

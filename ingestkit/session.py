@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
@@ -55,6 +55,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the shared folder and read again, so that later uses do not compute them anew."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable inside Python workers (needed by the Arrow UDFs)."""
     sc = spark.sparkContext

@@ -172,21 +172,27 @@ def employee_count_expr(v: Column) -> Column:
     )
 
 
-def scan_companies(payloads: DataFrame) -> DataFrame:
-    """Directory payloads to one row per company record, with the parsed employee count."""
-    docs = fetched(payloads, "directory").select(
-        *PAYLOAD_COLUMNS, checked_doc("directory", F.col("body")).alias("doc"),
-        F.from_json(F.col("body"), TEAM_SIZE_SCHEMA, JSON_OPTIONS).alias("sizes"))
-    zipped = F.when(F.col("doc").isNotNull(), F.arrays_zip(F.col("doc"), F.col("sizes")))
-    it = F.col("it.doc")
-    return _explode(docs, zipped).select(
+def scan_companies(payloads: DataFrame, employees: bool = False) -> DataFrame:
+    """Directory payloads to one row per company record.
+
+    With ``employees`` each also has its ``employee_count``; its rules depend on the JSON type of the team
+    size, which takes a second parse of every body.
+    """
+    docs, items, it = parsed(payloads, "directory"), F.col("doc"), F.col("it")
+    if employees:
+        docs = fetched(payloads, "directory").select(
+            *PAYLOAD_COLUMNS, checked_doc("directory", F.col("body")).alias("doc"),
+            F.from_json(F.col("body"), TEAM_SIZE_SCHEMA, JSON_OPTIONS).alias("sizes"))
+        items = F.when(F.col("doc").isNotNull(), F.arrays_zip(F.col("doc"), F.col("sizes")))
+        it = F.col("it.doc")
+    return _explode(docs, items).select(
         *PAYLOAD_COLUMNS, "pos",
         it["name"].alias("name"), it["status"].alias("status"), it["website"].alias("website"),
         it["team_size"].alias("team_size"),
         it["url"].alias("url"), it["slug"].alias("slug"),
         it["long_description"].alias("long_description"), it["one_liner"].alias("one_liner"),
         it["tags"].alias("tags"),
-        employee_count_expr(F.col("it.sizes.team_size")).alias("employee_count"),
+        *([employee_count_expr(F.col("it.sizes.team_size")).alias("employee_count")] if employees else []),
     )
 
 

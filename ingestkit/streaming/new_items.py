@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.plans import jobs as J
 from ingestkit.plans import news as N
-from ingestkit.plans.run import read_ledger, write_ledger_partition
+from ingestkit.operators.ledger import read_ledger, write_ledger_partition
 from ingestkit.sources.tables import SCHEMAS, Inputs
 
 EMITTED_SCHEMA = "url string, kind string, emitted_at timestamp"

@@ -122,3 +122,30 @@ def test_ledger_and_counts_follow_the_tables(spark, sf001):
     remote = Counter((r.company, r.role_family) for r in jobs_rows if r.is_remote)
     got = {(r.company, r.role_family): (r.postings, r.remote) for r in J.new_jobs_by_employer_role(spark, sf001).collect()}
     assert got == {k: (v, remote.get(k, 0)) for k, v in counts.items()}
+
+
+def test_single_tables_are_written_with_their_log_and_ledger(spark, sf0001):
+    from ingestkit.operators.ledger import read_ledger
+    from ingestkit.plans import companies as C
+
+    out = tempfile.mkdtemp(prefix="ingestkit-tables-")
+    news = N.build_news(spark, sf0001, out_dir=out, run_id=50)
+    jobs = J.build_jobs(spark, sf0001, out_dir=out, run_id=50)
+    startups, products = C.build_startups(spark, sf0001, out_dir=out), C.build_products(spark, sf0001, out_dir=out)
+    assert jobs.exceptAll(J.build_jobs(spark, sf0001)).count() == 0 < jobs.count()
+    assert startups.exceptAll(C.build_startups(spark, sf0001)).count() == 0 < startups.count()
+    assert products.exceptAll(spark.read.parquet(os.path.join(out, "products"))).count() == 0
+    log, want = RUN.read_mapping_log(spark, out), RUN.mapping_log(spark, sf0001)
+    assert log.exceptAll(want).count() == want.exceptAll(log).count() == 0
+    written = {row.url for row in read_ledger(spark, os.path.join(out, "ledger")).collect()}
+    assert written == {row.url for row in news.unionByName(jobs, allowMissingColumns=True).collect()}
+    emitted = jobs.count()
+    assert J.build_jobs(spark, sf0001, out_dir=out, run_id=50).count() == emitted
+    assert N.build_news(spark, sf0001, out_dir=out, run_id=51).count() == 0
+
+
+def test_updating_a_missing_ledger_writes_it(spark, sf0001):
+    ledger = os.path.join(tempfile.mkdtemp(prefix="ingestkit-ledger-"), "ledger")
+    merged = RUN.update_ledger(spark, sf0001, run_id=60, ledger_dir=ledger)
+    new = {row.url for row in merged.filter("run_id = 60").collect()}
+    assert new and new == {row.url for row in spark.read.parquet(ledger).collect()}

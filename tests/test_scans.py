@@ -52,7 +52,7 @@ def test_errors_route_bad_payloads(spark):
 def test_scans(spark):
     payloads = _payloads(spark)
     sources = spark.createDataFrame(SOURCES, SCHEMAS["sources"])
-    companies = P.scan_companies(payloads).orderBy("pos").collect()
+    companies = P.scan_companies(payloads, employees=True).orderBy("pos").collect()
     assert [(c.pos, c.team_size, c.employee_count) for c in companies] == [
         (1, "12.7", 12), (2, "12.5", None), (3, "40", 40), (4, None, None)]
     assert companies[0].tags == ["a", ""] and companies[1].tags is None
