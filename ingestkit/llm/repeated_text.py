@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.suffix_array import common_prefixes, suffix_array
-from ingestkit.llm.tables import map_batches, read_corpus_table, stored, utf8_texts
-from ingestkit.session import shared_dir
+from ingestkit.llm.tables import map_batches, read_corpus_table, utf8_texts
+from ingestkit.session import shared_dir, stored
 
 GRAM_SHARE = 4       # anchors are hashes of strings a quarter as long as a window
 SORTED = 1 << 20     # bytes of pieces put into one suffix array, or one anchor's if those are more
