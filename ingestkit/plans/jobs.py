@@ -7,6 +7,8 @@ per URL in source order wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,10 @@ def with_job_dates(postings: DataFrame) -> DataFrame:
 
 
 def fresh(rows: DataFrame, as_of, hours: int = FRESH_HOURS) -> DataFrame:
-    """Rows at most ``hours`` old at ``as_of`` (inclusive), plus future and undated rows."""
+    """Rows at most ``hours`` old at ``as_of`` (inclusive), plus future and undated rows.
+
+    ``as_of`` is one run time, or a column with the run time of each row.
+    """
     cutoff = ts_literal(as_of) - F.expr(f"INTERVAL {hours} HOURS")
     return rows.filter(F.col("ts").isNull() | (F.col("ts") >= cutoff))
 
@@ -103,10 +108,10 @@ def job_candidates(inp: Inputs, as_of) -> DataFrame:
     return drop_seen_rows(flagged.withColumnRenamed("url", "raw_url"), "raw_url", inp.seen_urls)
 
 
-def first_postings(inp: Inputs, as_of) -> DataFrame:
-    """The first accepted posting per URL, carrying the columns the jobs table needs."""
+def first_postings(inp: Inputs, as_of, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """The first accepted posting per URL in ``order``, carrying the columns the jobs table needs."""
     carry = ["ts", "title", "company", "location", "reads_remote"]
-    return keep_first(job_candidates(inp, as_of), "url", SOURCE_ORDER, carry, key_name="url")
+    return keep_first(job_candidates(inp, as_of), "url", order, carry, key_name="url")
 
 
 def job_replies(replies: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Only the pages of chosen articles are tokenised: the best fetch per URL is picke
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +53,11 @@ def with_feed_dates(items: DataFrame) -> DataFrame:
     return with_date(items, "pub_raw", "ts", "feed")
 
 
-def first_items(inp: Inputs, as_of) -> DataFrame:
-    """The first complete, fresh, unseen item per trimmed link, in feed order."""
+def first_items(inp: Inputs, as_of, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """The first complete, fresh, unseen item per trimmed link, in feed order unless another is given."""
     candidates = fresh(with_feed_dates(complete(feed_items(inp.payloads, inp.sources))), as_of)
     unseen = drop_seen_rows(candidates, "link", inp.seen_urls)
-    return keep_first(unseen, "url", SOURCE_ORDER, ["source_name", "title", "ts"], key_name="url")
+    return keep_first(unseen, "url", order, ["source_name", "title", "ts"], key_name="url")
 
 
 def news_urls(inp: Inputs, as_of) -> DataFrame:

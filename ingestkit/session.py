@@ -97,7 +97,9 @@ def as_day(value) -> date:
 
 
 def ts_literal(value) -> Column:
-    """A timestamp literal for a UTC run time, independent of the session time zone."""
+    """A timestamp literal for a UTC run time, independent of the session time zone; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     micros = int(as_utc(value).timestamp() * 1_000_000)
     return F.timestamp_micros(F.lit(micros))
 

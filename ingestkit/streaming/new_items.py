@@ -1,6 +1,7 @@
-"""Incremental ingestion as a stream: each micro-batch of landed payloads is one run.
+"""Incremental ingestion as a stream: each landed payload counts as a run at the time it was fetched.
 
-Every batch runs the news and jobs plans against the ledger of earlier batches (plus the lasting
+An item is fresh or not at its own payload's ``fetched_at``, and the payload fetched first claims a URL, so
+payloads that arrive in that order give the same URLs however they are cut into batches. Every batch runs the news and jobs plans against the ledger of earlier batches (plus the lasting
 ``seen_urls`` ledger), writes its tables and the emitted URLs under its batch id, and only then writes
 its ledger partition. Stream progress is checkpointed, and every write of a batch overwrites exactly
 that batch's partitions, so a batch replayed after a failure changes nothing and no URL is emitted twice.
@@ -16,10 +17,20 @@ from pyspark.sql import functions as F
 
 from ingestkit.plans import jobs as J
 from ingestkit.plans import news as N
+from ingestkit.operators.common import keep_first
 from ingestkit.operators.ledger import read_ledger, write_ledger_partition
 from ingestkit.sources.tables import SCHEMAS, Inputs
 
 EMITTED_SCHEMA = "url string, kind string, emitted_at timestamp"
+FETCH_ORDER = ["fetched_at", "payload_id", "pos"]
+
+
+def first_emitted(news_firsts: DataFrame, job_firsts: DataFrame) -> DataFrame:
+    """``url, kind, emitted_at``: each URL once, by the payload fetched first; at equal times news goes first."""
+    found = news_firsts.select("url", "fetched_at", F.lit(0).alias("turn"), F.lit("news").alias("kind")).unionByName(
+        job_firsts.select("url", "fetched_at", F.lit(1).alias("turn"), F.lit("job").alias("kind")))
+    return keep_first(found, "url", ["fetched_at", "turn"], ["kind"], key_name="url").select(
+        "url", "kind", F.col("fetched_at").alias("emitted_at"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inputs, out_dir: str) -> None:
@@ -29,28 +40,25 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
     URL); the tables and the emitted URLs are both built from it, so each payload of the batch is
     parsed once per family.
     """
-    as_of = batch.agg(F.max("fetched_at")).first()[0]
-    if as_of is None:
-        return
     ledger_dir = f"{out_dir}/ledger"
     earlier = read_ledger(spark, ledger_dir).filter(F.col("run_id") != batch_id)
     seen = inp.seen_urls.select("url", F.col("run_id").cast("int").alias("run_id")).unionByName(earlier)
     run_inp = inp.override(payloads=batch, seen_urls=seen)
 
-    news_firsts = N.first_items(run_inp, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    job_firsts = J.first_postings(run_inp, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    as_of = F.col("fetched_at")
+    news_firsts = N.first_items(run_inp, as_of, FETCH_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    job_firsts = J.first_postings(run_inp, as_of, FETCH_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    emitted = first_emitted(news_firsts, job_firsts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        news = N.news_table(run_inp, as_of, firsts=news_firsts)
+        new_news = news_firsts.join(emitted.filter("kind = 'news'").select("url"), "url", "left_semi")
+        news = N.news_table(run_inp, as_of, firsts=new_news)
         news.write.mode("overwrite").parquet(f"{out_dir}/news/batch={batch_id}")
-        news_urls = spark.read.parquet(f"{out_dir}/news/batch={batch_id}").select("url")
-        jobs = J.jobs_table(run_inp, as_of, news_urls, firsts=job_firsts).select(*J.JOBS_COLUMNS)
+        new_jobs = job_firsts.join(emitted.filter("kind = 'job'").select("url"), "url", "left_semi")
+        jobs = J.jobs_table(run_inp, as_of, firsts=new_jobs).select(*J.JOBS_COLUMNS)
         jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/batch={batch_id}")
-
-        emitted = news_firsts.select("url", F.lit("news").alias("kind"), F.col("fetched_at").alias("emitted_at")) \
-            .unionByName(job_firsts.join(news_urls, "url", "left_anti").select(
-                "url", F.lit("job").alias("kind"), F.col("fetched_at").alias("emitted_at")))
         emitted.write.mode("overwrite").parquet(f"{out_dir}/emitted/batch={batch_id}")
     finally:
+        emitted.unpersist()
         news_firsts.unpersist()
         job_firsts.unpersist()
     written = spark.read.parquet(f"{out_dir}/emitted/batch={batch_id}")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from ingestkit.sources.tables import Inputs
+from ingestkit.sources.tables import SCHEMAS, Inputs
 from ingestkit.streaming.new_items import run_stream
 
 
@@ -37,3 +39,36 @@ def test_restart_emits_each_url_once(spark, sf0001):
     urls = [r.url for r in twice]
     assert len(urls) == len(set(urls)) > 0
     assert sorted(map(tuple, once)) == sorted(map(tuple, twice))
+
+
+def test_batching_does_not_change_what_is_emitted(spark, sf0001):
+    # Payloads made up for this test: items fresh when fetched, days before the last payload, and shared URLs.
+    def rss(*items):
+        return "<rss><channel>" + "".join(
+            f"<item><title>{link}</title><link>http://x.test/{link}</link><pubDate>{date}</pubDate></item>"
+            for link, date in items) + "</channel></rss>"
+
+    def board(*items):
+        return json.dumps({"jobs": [{"absolute_url": f"http://x.test/{link}", "updated_at": date, "title": "Engineer",
+                                     "location": "Remote", "content": ""} for link, date in items]})
+
+    bodies = [
+        ("rss", 1, rss(("a", "Mon, 01 Jun 2026 06:00:00 GMT"), ("old", "Wed, 20 May 2026 06:00:00 GMT"))),
+        ("board", 3, board(("a", "2026-06-03T06:00:00Z"), ("b", "2026-06-03T06:00:00Z"))),
+        ("board", 10, board(("c", "2026-06-10T06:00:00Z"), ("d", "2026-06-08T06:00:00Z"))),
+        ("rss", 10, rss(("b", "Wed, 10 Jun 2026 06:00:00 GMT"), ("c", "Wed, 10 Jun 2026 06:00:00 GMT"))),
+    ]
+    inp = Inputs(spark, sf0001)
+    payloads = spark.createDataFrame(
+        [(i, i, kind, "", None, datetime(2026, 6, day, 12), 200, body) for i, (kind, day, body) in enumerate(bodies)],
+        SCHEMAS["payloads"])
+    for cuts in (["2026-06-01", "2026-07-01"], ["2026-06-01", "2026-06-02", "2026-07-01"]):
+        root = tempfile.mkdtemp(prefix="stream-test-")
+        for lo, hi in zip(cuts, cuts[1:]):
+            _land(payloads, f"{root}/landing", lo, hi)
+        emitted = run_stream(spark, f"{root}/landing", inp, f"{root}/out").collect()
+        assert sorted((row.url[-1], row.kind, row.emitted_at.day) for row in emitted) == [
+            ("a", "news", 1), ("b", "job", 3), ("c", "news", 10)]
+        for table, urls in (("news", "ac"), ("jobs", "b")):
+            rows = spark.read.parquet(f"{root}/out/{table}").collect()
+            assert sorted(row.url[-1] for row in rows) == list(urls)
