@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from ingestkit.llm import byte_bpe, passage_quality, repeated_text, simhash, source_mix
 from ingestkit.llm.tables import read_corpus_table
-from ingestkit.session import scratch_path
+from ingestkit.session import scratch_path, stored
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a ``row_key`` each, which tells rows apart whose ids are equal or missing."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,9 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates, the one with the smallest id; missing ids come last."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(
+        keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +43,9 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have their wanted shares."""
-    return docs.join(source_mix.mix(docs).select("doc_id"), "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    drawn = source_mix.mix(keyed, keys=["row_key"]).select("row_key")
+    return keyed.join(drawn, "row_key", "left_semi").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Iterative proportional fitting: the corpus is summed into cells of equal source, language and topic; the share
 of each cell to keep is scaled to meet one set of targets after the other, again and again, never above all of
-it. Each document is then kept with its cell's probability, decided by a hash of its id, so that a repeated
-task or run draws the same documents.
+it. Each document is then kept with its cell's probability, decided by a hash of its id, or of its text if it
+has none, so that a repeated task or run draws the same documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,15 +68,19 @@ def fit_shares(cells: DataFrame, targets: dict[str, DataFrame], wanted_tokens: f
     return cells
 
 
-def mix(docs: DataFrame, kept_share: float = KEPT_SHARE, topics: dict[str, list[str]] | None = None) -> DataFrame:
+def mix(docs: DataFrame, kept_share: float = KEPT_SHARE, topics: dict[str, list[str]] | None = None,
+        keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``doc_id, source, lang, topic, tokens, probability`` of the documents drawn for the mix.
 
-    ``docs`` has ``doc_id, text, source, lang``; other columns are unused. Missing sources and languages form
+    ``docs`` has ``doc_id, text, source, lang``; other columns are unused, but ``keys`` may name some to return
+    in place of ``doc_id``. Missing sources and languages form
     groups of their own, named by an empty text. Tokens are estimated from the bytes of a text; null and empty
     texts have none and are not drawn. Repeated rows are drawn or left together.
     """
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(SEED))).otherwise(
+        F.xxhash64("doc_id", F.lit(SEED)))
     weighed = docs.filter(F.length("text") > 0).select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
+        *keys, (F.pmod(draw, F.lit(1 << 40)) / float(1 << 40)).alias("draw"), F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
         topic_of(F.col("text"), topics or TOPICS).alias("topic"),
         F.ceil(F.octet_length("text") / BYTES_PER_TOKEN).alias("tokens"))
     shared_dir(docs.sparkSession)
@@ -82,10 +88,9 @@ def mix(docs: DataFrame, kept_share: float = KEPT_SHARE, topics: dict[str, list[
     cells = weighed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     fitted = fit_shares(cells, {margin: flattened_targets(cells, margin) for margin in MARGINS}, kept_share * total)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 40)) / float(1 << 40)
     return (weighed.join(fitted.select(*MARGINS, F.col("share").alias("probability")), list(MARGINS))
-            .filter(drawn < F.col("probability"))
-            .select("doc_id", *MARGINS, "tokens", "probability"))
+            .filter(F.col("draw") < F.col("probability"))
+            .select(*keys, *MARGINS, "tokens", "probability"))
 
 
 def training_mix(spark: SparkSession, base_dir: str) -> DataFrame:
