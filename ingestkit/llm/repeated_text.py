@@ -6,7 +6,8 @@ Neighbouring windows mostly share their anchor and travel together as one piece
 anchor occurs nowhere else holds no repeat, and of equal pieces one stands for all, so only what differs
 around a shared anchor is left to compare: those pieces get a suffix array, built by induced sorting, and the
 common prefixes of neighbouring suffixes show which windows repeat. The few anchors that stand in very many
-texts would make that one huge task; their windows are counted by hash instead, which tasks can share.
+texts, or in very long runs of one pattern, would make that one huge task; their windows are counted by hash
+instead, which tasks can share.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from ingestkit.session import shared_dir, stored
 
 GRAM_SHARE = 4       # anchors are hashes of strings a quarter as long as a window
 SORTED = 1 << 20     # bytes of pieces put into one suffix array, or one anchor's if those are more
+CUT_BYTES = 16 << 20  # bytes of pieces, or of their windows' hashes, handed on at once
 CROWD = 10_000       # pieces of one anchor from which their windows are spread over tasks by hash
+CROWD_BYTES = 8 << 20  # bytes of one anchor's pieces from which the same is done
 BREAK = b"\xff"      # occurs in no UTF-8 text
 
 _random = np.random.default_rng(400)
@@ -187,7 +190,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     shared = pieces.groupBy("anchor").agg(
         (F.min("place") != F.max("place")).alias("repeated"),
         ((F.min("content") != F.max("content")) | F.max("again")).alias("differ"),
-        (F.count("anchor") > CROWD).alias("crowded"),
+        ((F.count("anchor") > CROWD) | (F.sum("size") > CROWD_BYTES)).alias("crowded"),
     ).filter("repeated or differ").select("anchor", "differ", "crowded")
     pieces = pieces.join(shared, "anchor").checkpoint()
     contents = pieces.groupBy(*KEYS).agg(
@@ -197,19 +200,27 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     wanted = (contents.filter("differ").groupBy("at.doc_id", "at.text_hash")
               .agg(F.collect_list(F.struct(*KEYS, "at.start", "crowded")).alias("wanted")))
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, wanted = utf8_texts(batch["text"]), batch["wanted"].to_pylist()
-        rows = []
-        for text, asked in zip(texts, wanted):
-            for w in asked:
-                piece = text[w["start"]:w["start"] + w["size"]]
-                hashes = WindowHashes(piece).all_of(length).view(np.int64) if w["crowded"] else None
-                rows.append((w["anchor"], w["content"], w["size"], None if w["crowded"] else piece, hashes))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, weight = [], 0
+        for batch in batches:
+            for text, asked in zip(utf8_texts(batch["text"]), batch["wanted"].to_pylist()):
+                for w in asked:
+                    piece = text[w["start"]:w["start"] + w["size"]]
+                    hashes = WindowHashes(piece).all_of(length).view(np.int64) if w["crowded"] else None
+                    rows.append((w["anchor"], w["content"], w["size"], None if w["crowded"] else piece, hashes))
+                    weight += w["size"] * (8 if w["crowded"] else 1)
+                    if weight >= CUT_BYTES:
+                        yield as_batch(rows)
+                        rows, weight = [], 0
+        if rows:
+            yield as_batch(rows)
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CUT)], schema=CUT)
 
     texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    cut_out = map_batches(_match(texts, wanted, "inner").select("text", "wanted"), cut,
-                          "anchor long, content long, size int, bytes binary, windows array<long>").checkpoint()
+    cut_out = _match(texts, wanted, "inner").select("text", "wanted").mapInArrow(
+        cut, "anchor long, content long, size int, bytes binary, windows array<long>").checkpoint()
     compared = compare_pieces(cut_out.filter("windows is null").drop("windows"), length).union(
         count_windows(cut_out.filter("windows is not null"), length))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))

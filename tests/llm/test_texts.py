@@ -50,6 +50,20 @@ def test_repeats_are_removed_byte_for_byte(spark, odd_documents, monkeypatch, cr
     assert got == want
 
 
+def test_long_runs_do_not_meet_in_one_suffix_array(spark, monkeypatch):
+    compared = []
+    compare = repeated_text.compare_pieces
+    monkeypatch.setattr(repeated_text, "CROWD_BYTES", 20_000)
+    monkeypatch.setattr(repeated_text, "compare_pieces",
+                        lambda pieces, length: compared.append(pieces) or compare(pieces, length))
+    texts = [f"{i} begins " + "-" * (900 + 7 * i) + f" {i} ends" for i in range(40)]  # made up for this test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: bytes(row.kept) for row in repeated_text.remove_repeats(docs, 60).collect()}
+    assert got == dict(enumerate(removed_by_hand([text.encode() for text in texts], 60)))
+    largest = compared[0].groupBy("anchor").agg({"size": "sum"}).agg({"sum(size)": "max"}).first()[0]
+    assert (largest or 0) <= 20_000
+
+
 def test_removing_repeats_keeps_rows_and_columns(odd_documents):
     left = repeated_text.without_repeats(odd_documents, 60)
     assert left.columns == odd_documents.columns
