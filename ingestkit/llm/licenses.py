@@ -1,7 +1,7 @@
 """License mentions in texts, found through a positional index of rare license words.
 
 Every template (a license's name or a sentence of its notice) is filed under its rarest words, judged by how
-many documents of the corpus have them. A text's own rare license words, rarest first, name the templates
+many documents of the corpus have them, and under one place more than may differ, so that no match is missed. A text's own rare license words, rarest first, name the templates
 that may be there and where they would begin; only there are the other words compared by relative position.
 A name must match word for word. A notice may differ in a few words if its key phrases are all there.
 """
@@ -55,7 +55,6 @@ NOTICES = [
              ("redistribution and use", "source and binary forms")),
 ]
 CLOSE = 0.8   # share of a notice's words that must be in place
-KEYS = 3      # rarest words that a notice is filed under; a name needs one
 
 _separators = {b for b in range(128) if not chr(b).isalnum()}
 WORD_BYTES = bytes(32 if b in _separators else ord(chr(b).lower()) if b < 128 else b for b in range(256))
@@ -88,9 +87,13 @@ class LicenseIndex:
         self.templates = [(t, t.words, [p.encode().split() for p in t.phrases]) for t in templates]
         self.filed: dict[bytes, list[tuple[int, int]]] = {}
         for number, (template, words, _) in enumerate(self.templates):
-            keys = sorted(dict.fromkeys(words), key=lambda word: (counts[word], word))
-            for key in keys[:KEYS if template.phrases else 1]:
-                self.filed.setdefault(key, []).extend((number, i) for i, word in enumerate(words) if word == key)
+            spare = sum((len(words) - n) / len(words) >= CLOSE for n in range(1, len(words))) if template.phrases else 0
+            for key in sorted(set(words), key=lambda word: (counts[word], word)):
+                places = [(number, i) for i, word in enumerate(words) if word == key]
+                self.filed.setdefault(key, []).extend(places)
+                spare -= len(places)
+                if spare < 0:
+                    break
 
     def places(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """Template number, first word and share of words in place, for every place that matches."""

@@ -112,6 +112,20 @@ def test_license_names_are_counted_where_they_stand(odd_documents):
     assert found[0].n_words == 0 and found[0].places == []
 
 
+def test_notices_are_found_whichever_words_differ():
+    choose = random.Random(5)
+    for notice in licenses.NOTICES:
+        fixed = {word for phrase in notice.phrases for word in phrase.encode().split()}
+        free = [i for i, word in enumerate(notice.words) if word not in fixed]
+        for _ in range(50):
+            words = notice.words
+            for i in choose.sample(free, min(len(free), len(words) // 5)):
+                words[i] = b"other"  # altered notices, made up for this test
+            changed = {old for old, new in zip(notice.words, words) if old != new}
+            counts = Counter({word: 1 if word in changed else 9 for word in notice.words})
+            assert [place[:2] for place in licenses.LicenseIndex([notice], counts).places(words)] == [(0, 0)]
+
+
 def test_fingerprints_follow_edits(odd_documents):
     rows = sorted(((doc_id if doc_id is not None else -1, text) for doc_id, text in rows_of(odd_documents)))
     found = term_fingerprints.fingerprints_and_edits(odd_documents).collect()
