@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from ingestkit.llm.tables import utf8_texts
 
-WINDOW = 4 << 20   # bytes coded at once
+WINDOW = 1 << 20   # bytes coded at once
 CHUNK = 8 << 20    # bytes of texts handed on together; a longer text comes alone
 FACTOR = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype=np.uint8)
