@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ingestkit.llm.tables import utf8_texts
 
 WINDOW = 1 << 20   # bytes coded at once
-CHUNK = 8 << 20    # bytes of texts handed on together; a longer text comes alone
+CHUNK = 4 << 20    # bytes of texts handed on together; a longer text comes alone
 FACTOR = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -85,11 +86,12 @@ def scan_words(texts: list[bytes], separators: np.ndarray) -> Words:
 
 def text_chunks(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[bytes]]]:
     """The column ``text`` in runs of rows that hold about `CHUNK` bytes; null texts are empty."""
-    texts = utf8_texts(batch["text"])
+    column = batch["text"]
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     first, weight = 0, 0
-    for row, text in enumerate(texts):
-        if weight and weight + len(text) > CHUNK:
-            yield slice(first, row), texts[first:row]
+    for row, size in enumerate(sizes.tolist()):
+        if weight and weight + size > CHUNK:
+            yield slice(first, row), utf8_texts(column.slice(first, row - first))
             first, weight = row, 0
-        weight += len(text)
-    yield slice(first, len(texts)), texts[first:]
+        weight += size
+    yield slice(first, len(sizes)), utf8_texts(column.slice(first))
