@@ -4,9 +4,12 @@ Plan shape:
 
 * names are made distinct first, so a hot employer is scored once, not once per posting;
 * exact matches are an equi-join on a case- and space-free key;
-* the remaining names are scored against every seed by token-sort similarity. The seeds travel in
-  blocks; each name meets every block once and scores its whole array inside one higher-order
+* the remaining names are compared with every seed by token-sort similarity. The seeds travel in
+  blocks; each name meets every block once and goes through its whole array inside one higher-order
   expression, so no pair table is built or shuffled and any number of seeds will do;
+* where only the best seed is wanted, the letters two texts have in common bound their similarity from above.
+  Letters are kept as 128 bits a text, so the bound costs two bit counts; the seed with the highest bound is
+  scored first, and after it only those whose bound reaches the best score so far;
 * the similarity is ``200 * LCS / (len(a) + len(b))`` with LCS computed by the bit-parallel algorithm
   of Crochemore et al. (2001): one 64-bit word for seeds up to 62 characters, an array of words with
   carry propagation beyond that, both as native expressions.
@@ -21,9 +24,9 @@ from ingestkit.functions.text import WS_CLASS, clean_company_name, match_key
 from ingestkit.session import stored
 
 DEFAULT_THRESHOLD = 82.0
-# A name is scored against a block of seeds at a time; salts spread the names of a block over tasks.
+# A name meets a block of seeds at a time. One block's worth of seeds is broadcast; more are joined, with salts
+# that spread the names of a block over tasks.
 SEEDS_PER_BLOCK = 1000
-SALTS = 16
 WORD_BITS = 62
 
 PATH_EMPTY = ""
@@ -43,8 +46,23 @@ def _chars(text: str) -> str:
     return f"regexp_extract_all({text}, '(?s).', 0)"
 
 
+def _letter_bits(text: str, half: int) -> str:
+    """Half of the 128 bits of a text's letters: each letter sets one, and its second, third... copy another."""
+    return (f"aggregate(transform(array_sort({_chars(text)}), (c, i) -> cast(pmod(xxhash64(c, i - "
+            f"array_position(array_sort({_chars(text)}), c)), 128) as int)), 0L, "
+            f"(bits, at) -> IF(at div 64 = {half}, bits | shiftleft(1L, at % 64), bits))")
+
+
+def _bound_sql(p: str) -> str:
+    """The most that the ratio of a name and seed form ``p`` can be: a bit that only one text has is a letter
+    which the other lacks."""
+    lacks = "bit_count({0}_b0 & ~{1}_b0) + bit_count({0}_b1 & ~{1}_b1)"
+    common = f"least(name_n - ({lacks.format('name', p)}), {p}_n - ({lacks.format(p, 'name')}))"
+    return f"IF(name_n + {p}_n = 0, 0D, 200D * {common} / (name_n + {p}_n))"
+
+
 def _pattern_fields(prefix: str, sorted_col: str) -> list[Column]:
-    """Bit masks of one seed form: per character, the positions where it occurs."""
+    """Letter bits of one seed form and its bit masks: per character, the positions where it occurs."""
     chars = _chars(sorted_col)
     n = f"size({chars})"
     single = (
@@ -69,6 +87,7 @@ def _pattern_fields(prefix: str, sorted_col: str) -> list[Column]:
         F.expr(single).alias(f"{prefix}_m1"),
         F.expr(multi).alias(f"{prefix}_mw"),
         F.expr(ones).alias(f"{prefix}_ones"),
+        *[F.expr(_letter_bits(sorted_col, half)).alias(f"{prefix}_b{half}") for half in (0, 1)],
     ]
 
 
@@ -142,54 +161,58 @@ def _with_exact(keyed: DataFrame, seeds: DataFrame) -> DataFrame:
     return keyed.join(seed_keys(seeds), "key", "left").drop("key")
 
 
-def _scores_expr() -> Column:
-    ratio_raw = _ratio_sql("name_text", "name_chars", "s.r")
-    ratio_clean = _ratio_sql("name_text", "name_chars", "s.c")
-    return F.expr(
-        f"transform(seed_list, s -> named_struct('seed_rank', s.seed_rank, 'seed_name', s.seed_name, "
-        f"'score', greatest({ratio_raw}, {ratio_clean})))"
-    )
-
+def _score_sql(s: str) -> str:
+    """A seed's rank, name and similarity to the name."""
+    ratios = ", ".join(_ratio_sql("name_text", "name_chars", f"{s}.{form}") for form in "rc")
+    return f"named_struct('score', greatest({ratios}), 'seed_rank', {s}.seed_rank, 'seed_name', {s}.seed_name)"
 
-def _with_scores(resolved: DataFrame, seeds: DataFrame, only_needed: bool = False) -> DataFrame:
-    """Adds ``scores`` (a block's seeds, by rank) to names that have a cleaned form but no exact seed.
 
-    Such a name gets one row per block of seeds; other names keep one row without scores.
+def _best_of_block() -> Column:
+    """Highest score among ``seed_list``; of equal scores the lowest seed_rank. ``bounds`` are its seeds' bounds."""
+    better = "x.score > b.score OR (x.score = b.score AND x.seed_rank < b.seed_rank)"
+    top_first = "concat(array(cast(array_position(bounds, array_max(bounds)) as int) - 1), sequence(0, size(bounds) - 1))"
+    return F.expr(
+        f"aggregate({top_first}, named_struct('score', -1D, 'seed_rank', cast(null as int), 'seed_name', "
+        f"cast(null as string)), (best, i) -> IF(bounds[i] < best.score, best, aggregate(transform("
+        f"array(seed_list[i]), s -> {_score_sql('s')}), best, (b, x) -> IF({better}, x, b))))")
 
-    With ``only_needed`` the other names are dropped first, so no later filter on ``scores`` can
-    have the scoring copied into it.
-    """
-    needs = F.col("exact_seed").isNull() & F.col("clean_name").isNotNull() & (F.col("clean_name") != "")
-    if only_needed:
-        resolved = resolved.filter(needs)
-    prepared = resolved.withColumn("name_text", token_sort(F.col("clean_name"))).withColumn(
-        "name_chars", F.expr(_chars("name_text")))
-    numbers = seeds.agg(F.collect_set(_block_of(F.col("seed_rank"))).alias("numbers"))
-    spread = prepared.withColumn("block", F.explode_outer(F.when(needs, numbers.scalar()))).withColumn(
-        "salt", F.pmod(F.xxhash64("raw_name"), F.lit(SALTS)).cast("int"))
-    blocks = _seed_blocks(seeds).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(blocks.hint("merge"), ["block", "salt"], "left").withColumn("scores", F.when(needs, _scores_expr())).drop(
-        "seed_list", "name_text", "name_chars", "block", "salt")
-
-
-def _best_of(scores: Column) -> Column:
-    """Highest score; among equal scores the lowest seed_rank (the seed array is sorted by rank)."""
-    init = F.struct(F.lit(-1.0).alias("score"), F.lit(None).cast("int").alias("seed_rank"),
-                    F.lit(None).cast("string").alias("seed_name"))
-    best = F.aggregate(
-        scores, init,
-        lambda acc, s: F.when(s["score"] > acc["score"],
-                              F.struct(s["score"].alias("score"), s["seed_rank"].alias("seed_rank"),
-                                       s["seed_name"].alias("seed_name"))).otherwise(acc),
-    )
-    return F.when(F.size(scores) > 0, best)
 
+def _with_seeds(resolved: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Names that have a cleaned form but no exact seed get one row per block of seeds, with its ``seed_list``.
 
-def _with_best(scored: DataFrame) -> DataFrame:
-    """One row per name with ``b``, the best seed of all blocks."""
-    best = scored.withColumn("b", _best_of(F.col("scores"))).withColumn("key", F.struct(
-        (-F.col("b.score")).alias("below"), F.col("b.seed_rank").alias("rank")))
-    first = F.min_by("b", F.when(F.col("b").isNotNull(), F.col("key")))
+    Other names keep one row without seeds. Names are dealt over as many tasks as a shuffle has partitions.
+    """
+    spark = resolved.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prepared = resolved.withColumn("name_text", token_sort(F.col("clean_name"))).select(
+        "*", F.expr(_chars("name_text")).alias("name_chars"), F.length("name_text").alias("name_n"),
+        *[F.expr(_letter_bits("name_text", half)).alias(f"name_b{half}") for half in (0, 1)])
+    numbers = [row[0] for row in seeds.select(_block_of(F.col("seed_rank"))).distinct().collect()]
+    spread = prepared.withColumn("block", F.explode_outer(F.when(_needs_seed(), F.lit(numbers).cast("array<int>"))))
+    blocks = _seed_blocks(seeds)
+    if seeds.limit(SEEDS_PER_BLOCK + 1).count() <= SEEDS_PER_BLOCK:
+        # Dealt by a hash, as a shuffle by the name itself would be merged with the one before it and made smaller.
+        return (spread.repartition(tasks, F.xxhash64("raw_name")).join(F.broadcast(blocks), "block", "left")
+                .drop("block"))
+    salts = -(-tasks // len(numbers))
+    spread = spread.withColumn("salt", F.pmod(F.xxhash64("raw_name"), F.lit(salts)).cast("int"))
+    blocks = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return (spread.repartition(tasks, "block", "salt")
+            .join(blocks.repartition(tasks, "block", "salt").hint("merge"), ["block", "salt"], "left")
+            .drop("block", "salt"))
+
+
+def _needs_seed() -> Column:
+    return F.col("exact_seed").isNull() & F.col("clean_name").isNotNull() & (F.col("clean_name") != "")
+
+
+def _with_best(resolved: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One row per name with ``b``, the best seed of all blocks; null for names that need none."""
+    met = _with_seeds(resolved, seeds)
+    bounds = F.expr(f"transform(seed_list, s -> greatest({_bound_sql('s.r')}, {_bound_sql('s.c')}))")
+    best = met.withColumn("bounds", bounds).withColumn("b", F.when(F.size("bounds") > 0, _best_of_block()))
+    order = F.struct((-F.col("b.score")).alias("below"), F.col("b.seed_rank").alias("rank"))
+    first = F.min_by("b", F.when(F.col("b").isNotNull(), order))
     return best.groupBy("raw_name", "clean_name", "exact_rank", "exact_seed").agg(first.alias("b"))
 
 
@@ -216,13 +239,10 @@ def match_exact(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name")
         F.lit(100.0).alias("score"))
 
 
-def _scored_names(names: DataFrame, seeds: DataFrame, name_col: str, only_needed: bool = False) -> DataFrame:
-    return _with_scores(_with_exact(_keyed(names, name_col), seeds), seeds, only_needed)
-
-
 def match_fuzzy(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name") -> DataFrame:
     """Every name with a cleaned form and no exact match, scored against every seed."""
-    scored = _scored_names(names, seeds, name_col, only_needed=True)
+    met = _with_seeds(_with_exact(_keyed(names, name_col), seeds).filter(_needs_seed()), seeds)
+    scored = met.select("raw_name", F.expr(f"transform(seed_list, s -> {_score_sql('s')})").alias("scores"))
     # explode_outer: a plain explode lets the optimizer infer a size filter on the scores and push it,
     # with the whole scoring, below the projection, which would score every name twice.
     pairs = scored.select("raw_name", F.explode_outer("scores").alias("s")).filter(F.col("s").isNotNull())
@@ -232,8 +252,8 @@ def match_fuzzy(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name")
 
 
 def best_candidate(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name") -> DataFrame:
-    scored = _scored_names(names, seeds, name_col, only_needed=True)
-    return _with_best(scored).select(
+    best = _with_best(_with_exact(_keyed(names, name_col), seeds).filter(_needs_seed()), seeds)
+    return best.filter(F.col("b").isNotNull()).select(
         "raw_name", F.col("b.seed_rank").alias("seed_rank"), F.col("b.seed_name").alias("seed_name"),
         F.col("b.score").alias("score"))
 
@@ -241,8 +261,7 @@ def best_candidate(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name
 def resolve_names(names: DataFrame, seeds: DataFrame, name_col: str = "raw_name",
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Distinct raw names (null and '' included) to canonical_name, path and score, in one pass."""
-    scored = _scored_names(names, seeds, name_col)
-    best = _with_best(scored)
+    best = _with_best(_with_exact(_keyed(names, name_col), seeds), seeds)
     raw, clean = F.col("raw_name"), F.col("clean_name")
     empty = raw.isNull() | (raw == "")
     exact = F.col("exact_seed").isNotNull()

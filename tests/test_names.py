@@ -89,3 +89,35 @@ def test_fuzzy_score_equals_textbook_lcs(spark):
     for r in scored:
         want = max(_ratio(clean[r.raw_name], seed_raw[r.seed_rank]), _ratio(clean[r.raw_name], seed_clean[r.seed_rank]))
         assert abs(r.score - want) < 1e-9, (r.raw_name, r.seed_rank)
+
+
+def test_best_seed_is_found_with_few_full_scores(spark):
+    # Company names made up for this test.
+    rng = random.Random(3)
+    parts = ["dra", "vel", "bri", "nor", "dyn", "ul", "lo", "so", "mi", "thi", "zen", "ash", "kaa", "qu", "é", "ix"]
+    made = sorted({"".join(rng.choices(parts, k=rng.randint(2, 5))).title() + rng.choice(["", " AI", " Labs", ".io", " & Co"])
+                   for _ in range(2600)})
+    rng.shuffle(made)
+    names = spark.createDataFrame([(name,) for name in made[:40]], "raw_name string")
+    seeds = spark.createDataFrame([(3 * i, name) for i, name in enumerate(made[40:] + made[60:90])],
+                                  "seed_rank int, seed_name string")
+    best = {}
+    for row in R.match_fuzzy(names, seeds).collect():
+        best[row.raw_name] = max(best.get(row.raw_name, (-1, 0)), (row.score, -row.seed_rank))
+    found = {row.raw_name: (row.score, -row.seed_rank) for row in R.best_candidate(names, seeds).collect()}
+    assert len(found) > 20 and found == best
+
+    met = R._with_seeds(R._with_exact(R._keyed(names, "raw_name"), seeds).filter(R._needs_seed()), seeds)
+    bounds = F.expr(f"transform(seed_list, s -> greatest({R._bound_sql('s.r')}, {R._bound_sql('s.c')}))")
+    scored = [sum(bound >= best[name][0] for bound in bounds) for name, bounds in met.select("raw_name", bounds).collect()]
+    assert sum(scored) < 0.02 * len(best) * seeds.count()
+
+
+def test_names_are_dealt_over_all_shuffle_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        names = spark.createDataFrame([(f"Nameless {i}",) for i in range(2000)], "raw_name string")
+        met = R._with_seeds(R._with_exact(R._keyed(names, "raw_name"), _seeds(spark)), _seeds(spark))
+        assert met.select(F.spark_partition_id()).distinct().count() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
