@@ -20,7 +20,7 @@ from ingestkit.session import ship_package
 
 PASSAGE = 512          # bytes
 TRAINING_ROWS = 6000   # labelled documents that the model is fitted on, at most
-TRAINING_PASSAGES = 64  # passages of one document used in fitting, evenly spread; scoring uses all
+BATCH = 50_000         # passages after which a new batch of documents begins in fitting
 UNITS, GATES, STEPS, RATE = 24, 12, 400, 0.02
 KEEP_FROM = 0.3        # score from which a document counts as good
 
@@ -77,26 +77,37 @@ class AttentionModel:
         return self.forward(self.normal(np.concatenate(documents)), starts)[-1]
 
 
+def batches_of(sizes: np.ndarray) -> list[np.ndarray]:
+    """Documents in a fixed random order, cut where their passages pass a multiple of `BATCH`."""
+    order = np.random.default_rng(1).permutation(len(sizes))
+    number = (np.cumsum(sizes[order]) - sizes[order]) // BATCH
+    return np.split(order, np.flatnonzero(np.diff(number)) + 1)
+
+
 def fit(documents: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
-    """Gradient descent (Adam) on the log loss of the documents' labels."""
-    passages = np.concatenate(documents)
-    starts = np.cumsum([0, *map(len, documents[:-1])])
+    """Gradient descent (Adam) on the log loss of the documents' labels, one batch of documents a step."""
     sizes = np.array([len(d) for d in documents])
+    total = sizes.sum()
+    mean = sum(d.sum(axis=0, dtype=float) for d in documents) / total
+    spread = np.sqrt(sum(((d - mean) ** 2).sum(axis=0) for d in documents) / total)
     random = np.random.default_rng(0)
-    shapes = [(passages.shape[1], UNITS), (UNITS,), (UNITS, GATES), (UNITS, GATES), (GATES,), (UNITS,), (1,)]
+    shapes = [(len(mean), UNITS), (UNITS,), (UNITS, GATES), (UNITS, GATES), (GATES,), (UNITS,), (1,)]
     weights = [random.normal(0, 0.3 / np.sqrt(s[0]), s) for s in shapes]
     share = np.clip(labels.mean(), 0.01, 0.99)
     weights[-1][:] = np.log(share / (1 - share))
-    model = AttentionModel(passages.mean(axis=0), passages.std(axis=0) + 1e-3, weights)
-    x = model.normal(passages)
+    model = AttentionModel(mean, spread + 1e-3, weights)
+    batches = batches_of(sizes)
     first, second = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
     for step in range(1, STEPS + 1):
         _, _, gate_a, gate_b, attend, out, _ = weights
+        batch = batches[step % len(batches)]
+        starts = np.cumsum(sizes[batch]) - sizes[batch]
+        x = model.normal(np.concatenate([documents[i] for i in batch]))
         coded, signal, gate, weight, document, score = model.forward(x, starts)
-        error = (score - labels) / len(labels)
-        to_document = np.repeat(error[:, None] * out, sizes, axis=0)
+        error = (score - labels[batch]) / len(batch)
+        to_document = np.repeat(error[:, None] * out, sizes[batch], axis=0)
         to_weight = (coded * to_document).sum(axis=1)
-        to_weight = weight * (to_weight - np.repeat(np.add.reduceat(weight * to_weight, starts), sizes))
+        to_weight = weight * (to_weight - np.repeat(np.add.reduceat(weight * to_weight, starts), sizes[batch]))
         to_gated = to_weight[:, None] * attend
         to_signal, to_gate = to_gated * gate * (1 - signal**2), to_gated * signal * gate * (1 - gate)
         to_coded = (weight[:, None] * to_document + to_signal @ gate_a.T + to_gate @ gate_b.T) * (1 - coded**2)
@@ -115,9 +126,7 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text in utf8_texts(batch["text"]):
-            features = passage_features(text) if text else np.zeros((0, KINDS + 2))
-            spread = np.linspace(0, len(features) - 1, min(len(features), TRAINING_PASSAGES)).astype(int)
-            rows.append(features[spread].astype(np.float32).tobytes())
+            rows.append(passage_features(text).astype(np.float32).tobytes() if text else b"")
         return pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(rows, pa.binary())],
                                           ["doc_id", "label", "passages"])
 
@@ -126,7 +135,7 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     sample = sorted((row.doc_id, row.label, bytes(row.passages)) for row in sample if row.passages)
     if not sample:
         return None
-    return fit([np.frombuffer(p, np.float32).reshape(-1, KINDS + 2).astype(float) for _, _, p in sample],
+    return fit([np.frombuffer(p, np.float32).reshape(-1, KINDS + 2) for _, _, p in sample],
                np.array([label for _, label, _ in sample], dtype=float))
 
 

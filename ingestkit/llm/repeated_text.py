@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.suffix_array import common_prefixes, suffix_array
-from ingestkit.llm.tables import map_batches, read_corpus_table, utf8_texts
+from ingestkit.llm.tables import map_batches, packed, read_corpus_table, unpacked, utf8_texts
 from ingestkit.session import shared_dir, stored
 
 GRAM_SHARE = 4       # anchors are hashes of strings a quarter as long as a window
@@ -295,9 +295,8 @@ def without_repeats(docs: DataFrame, length: int) -> DataFrame:
         return pd.Series([text if found is None else cut_spans(text.encode(), found)[0].decode(errors="ignore")
                           for text, found in zip(texts, spans)], dtype=object)
 
-    found = with_spans(docs, length).withColumn("text", cut("text", "removable"))
-    return (found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
-            ).select(docs.columns)
+    left = unpacked(with_spans(packed(docs), length).withColumn("text", cut("text", "removable")), docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def repeats_removed(spark: SparkSession, base_dir: str) -> DataFrame:

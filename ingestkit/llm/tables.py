@@ -15,6 +15,18 @@ def read_corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, others``: all other columns in one, so that columns added later clash with none."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("0"), *others).alias("others"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that `packed` rows had before."""
+    return rows.select(*[F.col(name) if name in ("doc_id", "text") else F.col("others").getField(name).alias(name)
+                         for name in columns])
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The texts of a column as UTF-8; a null is an empty text."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
