@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm import byte_bpe, passage_quality, repeated_text, simhash, source_mix
-from ingestkit.llm.tables import read_corpus_table
+from ingestkit.llm.tables import packed, read_corpus_table, unpacked
 from ingestkit.session import scratch_path, stored
 
+REPEATED_BYTES = 250  # about fifty short words
+
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a ``row_key`` each, which tells rows apart whose ids are equal or missing."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """Packed ``docs`` stored with a ``row_key`` each, which tells rows apart whose ids are equal or missing."""
+    return stored(packed(docs).withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    scores = passage_quality.with_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return scores.filter(F.col("score") >= passage_quality.KEEP_FROM).select(docs.columns)
+    scores = passage_quality.with_quality(packed(docs), read_corpus_table(spark, sf_dir, "labels"))
+    return unpacked(scores.filter(F.col("score") >= passage_quality.KEEP_FROM), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,19 +35,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         keyed.select("row_key", "doc_id"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return unpacked(keyed.join(kept, "row_key", "left_semi"), docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes or more that occur more than once."""
-    return repeated_text.without_repeats(docs, 400)
+    """Documents without passages of `REPEATED_BYTES` or more that occur more than once."""
+    return repeated_text.without_repeats(docs, REPEATED_BYTES)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have their wanted shares."""
     keyed = with_row_keys(docs)
-    drawn = source_mix.mix(keyed, keys=["row_key"]).select("row_key")
-    return keyed.join(drawn, "row_key", "left_semi").select(docs.columns)
+    drawn = source_mix.mix(keyed.select("row_key", "doc_id", "text", "others.source", "others.lang"), keys=["row_key"])
+    return unpacked(keyed.join(drawn.select("row_key"), "row_key", "left_semi"), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
