@@ -27,9 +27,9 @@ from ingestkit.session import shared_dir, stored
 
 GRAM_SHARE = 4       # anchors are hashes of strings a quarter as long as a window
 SORTED = 1 << 20     # bytes of pieces put into one suffix array, or one anchor's if those are more
-CUT_BYTES = 16 << 20  # bytes of pieces, or of their windows' hashes, handed on at once
+CUT_BYTES = 8 << 20  # bytes of pieces, or of their windows' hashes, handed on at once
 CROWD = 10_000       # pieces of one anchor from which their windows are spread over tasks by hash
-CROWD_BYTES = 8 << 20  # bytes of one anchor's pieces from which the same is done
+CROWD_BYTES = 4 << 20  # bytes of one anchor's pieces from which the same is done
 BREAK = b"\xff"      # occurs in no UTF-8 text
 
 _random = np.random.default_rng(400)
