@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from ingestkit.functions import html
 from ingestkit.plans.news import article_text_expr, page_views, phrase_lines_expr, truncate_expr
 
 LONG = "one two three four five six seven eight nine ten"
@@ -47,3 +48,19 @@ def test_truncate(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [r.v for r in df.select(truncate_expr(F.col("t"), 20).alias("v")).collect()]
     assert got == ["", "short", "x" * 15 + " " + "y" * 4 + marker, "x" * 17 + marker, "abcdefghij" * 2 + marker]
+
+
+def test_inline_elements_do_not_cut_paragraphs(spark):
+    words = 'one two three <span class="body-link">four five</span> six seven eight nine ten'
+    assert _article(spark, f"<article><p>{words}</p></article>") == LONG
+    # an unclosed paragraph before the article's container still ends there
+    page = f"<p>{LONG} teaser<div class='entry-content'><p>{words}</p></div>"
+    assert _article(spark, page) == LONG
+
+
+def test_page_that_the_parser_gives_up_on_keeps_its_text(monkeypatch):
+    def fail(*_):
+        raise AssertionError("malformed")
+    monkeypatch.setattr(html._TreeBuilder, "feed", fail)
+    _, page, spaced, failed = html.page_views("<p>A &amp; b</p><script>x()</script><![odd")
+    assert failed and page.split() == spaced.split() == ["A", "&", "b", "<![odd"]
