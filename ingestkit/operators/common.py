@@ -53,13 +53,16 @@ def trimmed_url(col: Column) -> Column:
     return strip_ws(col)
 
 
-def drop_seen(rows: DataFrame, url_col: str, ledger: DataFrame) -> DataFrame:
+def drop_seen(rows: DataFrame, url_col: str, *ledgers: DataFrame | None) -> DataFrame:
     """Rows whose trimmed URL is non-empty and in no earlier run's ledger; ``url`` holds the trimmed URL.
 
-    The ledger grows with every run, so it is not broadcast blindly: Spark broadcasts it only when
-    its measured size is under the join threshold, and otherwise runs a sort-merge anti join.
+    A ledger grows with every run, so it is not broadcast blindly: Spark broadcasts it only when its measured
+    size is under the join threshold, and otherwise runs a sort-merge anti join. One that lies in buckets of
+    URLs is then neither moved nor sorted. Repeated ledger rows change nothing.
     """
-    trimmed = rows.withColumn("url", trimmed_url(F.col(url_col)))
-    kept = trimmed.filter(F.col("url").isNotNull() & (F.col("url") != ""))
-    seen = ledger.select(F.col("url").alias("_seen")).filter(F.col("_seen").isNotNull()).distinct()
-    return kept.join(seen, kept["url"] == seen["_seen"], "left_anti")
+    kept = rows.withColumn("url", trimmed_url(F.col(url_col))).filter(F.col("url") != "")
+    for ledger in ledgers:
+        if ledger is not None:
+            seen = ledger.select(F.col("url").alias("_seen"))
+            kept = kept.join(seen, kept["url"] == seen["_seen"], "left_anti")
+    return kept

@@ -105,7 +105,7 @@ def job_candidates(inp: Inputs, as_of) -> DataFrame:
     """
     rows = fresh(with_job_dates(job_postings(inp.payloads, inp.sources)), as_of)
     flagged = rows.withColumn("reads_remote", remote_rule()).drop("description")
-    return drop_seen_rows(flagged.withColumnRenamed("url", "raw_url"), "raw_url", inp.seen_urls)
+    return drop_seen_rows(flagged.withColumnRenamed("url", "raw_url"), "raw_url", inp.seen_urls, inp.seen_in_buckets)
 
 
 def first_postings(inp: Inputs, as_of, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
@@ -222,7 +222,7 @@ def filter_fresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 def drop_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     rows = job_postings(inp.payloads, inp.sources).withColumnRenamed("url", "raw_url")
-    return drop_seen_rows(rows, "raw_url", inp.seen_urls).select("payload_id", "pos", "url")
+    return drop_seen_rows(rows, "raw_url", inp.seen_urls, inp.seen_in_buckets).select("payload_id", "pos", "url")
 
 
 def dedup_jobs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -56,7 +56,7 @@ def with_feed_dates(items: DataFrame) -> DataFrame:
 def first_items(inp: Inputs, as_of, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
     """The first complete, fresh, unseen item per trimmed link, in feed order unless another is given."""
     candidates = fresh(with_feed_dates(complete(feed_items(inp.payloads, inp.sources))), as_of)
-    unseen = drop_seen_rows(candidates, "link", inp.seen_urls)
+    unseen = drop_seen_rows(candidates, "link", inp.seen_urls, inp.seen_in_buckets)
     return keep_first(unseen, "url", order, ["source_name", "title", "ts"], key_name="url")
 
 

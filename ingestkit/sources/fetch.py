@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.links import github_url_expr
 from ingestkit.functions.text import strip_ws
-from ingestkit.session import ship_package
+from ingestkit.session import ship_package, stored
 from ingestkit.sources import payloads as P
 from ingestkit.sources.tables import Inputs
 
@@ -103,20 +103,21 @@ def wanted_urls(inp: Inputs) -> DataFrame:
         F.col("url").isNotNull() & (F.col("url") != "")).distinct()
 
 
-def archived(inp: Inputs) -> DataFrame:
-    """The latest landed fetch per URL from the article and repository archives."""
-    pages = inp.articles.select("fetch_id", "url", "status", F.col("html").alias("body")).unionByName(
-        inp.repo_pages.select("fetch_id", "url", "status", F.col("html").alias("body")))
-    best = pages.groupBy("url").agg(F.max(F.struct("fetch_id", "status", "body")).alias("b"))
-    return best.select("url", F.col("b.status").alias("status"), F.col("b.body").alias("body"))
-
-
 def fetch_with_archive(inp: Inputs, transport: Transport = http_transport, per_host: int = PER_HOST) -> DataFrame:
+    """Every wanted URL with its latest landed fetch, or else a new one.
+
+    The latest fetch is chosen by its id alone, so that page bodies take part in no aggregate.
+    """
     urls = wanted_urls(inp)
-    cached = urls.join(archived(inp), "url", "inner").select(
+    archives = [rows.select(F.lit(name).alias("archive"), "fetch_id", "url", "status", F.col("html").alias("body"))
+                for name, rows in (("articles", inp.articles), ("repositories", inp.repo_pages))]
+    pages = archives[0].unionByName(archives[1])
+    latest = stored(pages.drop("body").join(urls, "url", "left_semi").groupBy("url").agg(
+        F.max(F.struct("fetch_id", "status", "archive")).alias("latest")).select("url", "latest.*"), "latest-fetches")
+    cached = pages.select("archive", "fetch_id", "body").join(latest, ["archive", "fetch_id"]).select(
         "url", F.lower(F.expr("try_parse_url(url, 'HOST')")).alias("host"), "status", "body",
         F.lit(None).cast("string").alias("error"), F.lit("archive").alias("origin"))
-    missing = urls.join(archived(inp).select("url"), "url", "left_anti")
+    missing = urls.join(latest.select("url"), "url", "left_anti")
     fetched = fetch(missing, transport, per_host).withColumn("origin", F.lit("transport"))
     return cached.unionByName(fetched)
 

@@ -39,6 +39,7 @@ class Inputs:
     spark: SparkSession
     base_dir: str
     _cache: dict = field(default_factory=dict)
+    seen_in_buckets: DataFrame | None = None  # seen URLs beyond ``seen_urls``, see `operators.ledger`
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in INPUT_TABLES:
@@ -49,6 +50,6 @@ class Inputs:
 
     def override(self, **tables: DataFrame) -> "Inputs":
         """A copy with some tables replaced, e.g. the ledger of an earlier run."""
-        other = Inputs(self.spark, self.base_dir, dict(self._cache))
+        other = Inputs(self.spark, self.base_dir, dict(self._cache), self.seen_in_buckets)
         other._cache.update(tables)
         return other

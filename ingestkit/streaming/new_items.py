@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ingestkit.plans import jobs as J
 from ingestkit.plans import news as N
 from ingestkit.operators.common import keep_first
-from ingestkit.operators.ledger import read_ledger, write_ledger_partition
+from ingestkit.operators.ledger import compact_ledger, with_ledger, write_ledger_partition
 from ingestkit.sources.tables import SCHEMAS, Inputs
 
 EMITTED_SCHEMA = "url string, kind string, emitted_at timestamp"
@@ -41,9 +41,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
     parsed once per family.
     """
     ledger_dir = f"{out_dir}/ledger"
-    earlier = read_ledger(spark, ledger_dir).filter(F.col("run_id") != batch_id)
-    seen = inp.seen_urls.select("url", F.col("run_id").cast("int").alias("run_id")).unionByName(earlier)
-    run_inp = inp.override(payloads=batch, seen_urls=seen)
+    run_inp, _ = with_ledger(inp.override(payloads=batch), ledger_dir, batch_id)
 
     as_of = F.col("fetched_at")
     news_firsts = N.first_items(run_inp, as_of, FETCH_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
@@ -63,6 +61,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
         job_firsts.unpersist()
     written = spark.read.parquet(f"{out_dir}/emitted/batch={batch_id}")
     write_ledger_partition(written, ledger_dir, batch_id)
+    compact_ledger(spark, ledger_dir)
 
 
 def run_stream(spark: SparkSession, landing_dir: str, inp: Inputs, out_dir: str,
