@@ -4,6 +4,9 @@ Provider calls are remote I/O, so they run in ``mapInPandas``: each task walks i
 providers in rank order with retries and exponential backoff, and stops using a provider for the rest
 of its partition once it has failed every attempt. Every attempt that returned or failed is a row, the
 same shape as the stored ``replies`` table, so the replies are written once and reused by later steps.
+
+Calls cost money, so they are made in rounds of few calls a task, and each round's replies are written before
+the next begins. A lost task repeats its calls of one round, and a run started again asks only what is open.
 """
 
 from __future__ import annotations
@@ -19,14 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.functions.replies import REQUIRED_KEYS
+from ingestkit.functions.replies import REQUIRED_KEYS, recover_json_expr, reply_valid_expr
 from ingestkit.functions.text import first_filled, strip_ws
 from ingestkit.plans.jobs import job_postings
-from ingestkit.session import ship_package
+from ingestkit.session import scratch_path, ship_package, stored
 from ingestkit.sources import payloads as P
 from ingestkit.sources.tables import Inputs
 
 JOB_DESCRIPTION_CHARS = 1000
+CALLS_A_TASK = 50
 REPLY_SCHEMA = "task string, subject_key string, provider_rank int, reply string, error string, attempts int"
 
 
@@ -136,6 +140,44 @@ def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     return prompts_of(Inputs(spark, base_dir))
 
 
-def collect_replies(spark: SparkSession, base_dir: str, providers: Sequence[Callable[[str], str]] = ()) -> DataFrame:
-    """Replies of the given providers for every prompt of the input folder; without any there are none."""
-    return collect(prompts_of(Inputs(spark, base_dir)), providers)
+def open_prompts(prompts: DataFrame, *replies: DataFrame) -> DataFrame:
+    """One prompt for each subject that has no usable reply in any of the ``replies`` tables."""
+    subject = ["task", "subject_key"]
+    rows = prompts.filter(F.col("subject_key").isNotNull()).groupBy(*subject).agg(F.min("prompt").alias("prompt"))
+    for table in replies:
+        usable = table.filter(reply_valid_expr(F.col("task"), recover_json_expr(F.col("reply"))))
+        rows = rows.join(usable.select(*subject), subject, "left_anti")
+    return rows
+
+
+def collect_in_rounds(prompts: DataFrame, providers: Sequence[Callable[[str], str]], out_dir: str,
+                      calls: int = CALLS_A_TASK, policy: RetryPolicy | None = None,
+                      sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Replies for every prompt whose subject has no usable reply under ``out_dir`` yet, added there round by round.
+
+    A task asks for about ``calls`` prompts in a round. Returned are all replies under ``out_dir``.
+    """
+    spark = prompts.sparkSession
+    spark.createDataFrame([], REPLY_SCHEMA).write.mode("append").parquet(out_dir)
+    still_open = open_prompts(prompts, spark.read.schema(REPLY_SCHEMA).parquet(out_dir))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = F.monotonically_increasing_id() % (1 << 33)  # in each partition
+    dealt = stored(still_open.repartition(tasks).withColumn("round", F.floor(number / calls)), "open-prompts")
+    for (turn,) in dealt.select("round").distinct().orderBy("round").collect():
+        part = dealt.filter(F.col("round") == turn).repartition(tasks)
+        collect(part, providers, policy, sleep).write.mode("append").parquet(out_dir)
+    return spark.read.schema(REPLY_SCHEMA).parquet(out_dir)
+
+
+def collect_replies(spark: SparkSession, base_dir: str, providers: Sequence[Callable[[str], str]] = (),
+                    out_dir: str | None = None) -> DataFrame:
+    """Replies of the given providers for every subject of the input folder without a usable stored reply.
+
+    With ``out_dir`` they are gathered there, and a later call goes on from what it holds. Without providers
+    nothing is asked.
+    """
+    inp = Inputs(spark, base_dir)
+    if not providers:
+        return spark.createDataFrame([], REPLY_SCHEMA)
+    return collect_in_rounds(open_prompts(prompts_of(inp), inp.replies), providers,
+                             out_dir or scratch_path(spark, "replies"))

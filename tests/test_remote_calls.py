@@ -6,8 +6,10 @@ import threading
 import time
 
 import pandas as pd
+import pytest
 
-from ingestkit.plans.enrichment import RetryPolicy, call_providers
+from ingestkit.plans import enrichment
+from ingestkit.plans.enrichment import RetryPolicy, call_providers, collect_in_rounds, open_prompts
 from ingestkit.sources.fetch import fetch, fetch_batch
 
 
@@ -95,3 +97,49 @@ def test_providers_fall_back_and_a_failing_provider_is_dropped():
 def test_empty_reply_counts_as_a_failure():
     out = call_providers(_prompts(1), [lambda p: ""], RetryPolicy(max_retries=1), lambda s: None)
     assert out.iloc[0]["attempts"] == 2 and out.iloc[0]["reply"] is None and "empty" in out.iloc[0]["error"]
+
+
+def test_calls_are_made_once_and_only_for_open_subjects(spark, tmp_path):
+    # Replies made up for this test; every call leaves a line, so that calls in Python workers can be counted.
+    log = tmp_path / "calls"
+    log.write_text("")
+    prompts = spark.createDataFrame([("job", f"u{i % 40}", f"ask {i % 40}") for i in range(60)] + [("job", None, "x")],
+                                    "task string, subject_key string, prompt string")
+
+    def provider(broken_from: int):
+        def answer(prompt: str) -> str:
+            with open(log, "a") as lines:
+                lines.write(prompt + "\n")
+            number = int(prompt.split()[1])
+            return "no idea" if number >= broken_from else '{"company": "A", "is_remote": true, "role_family": "B"}'
+        return answer
+
+    out = str(tmp_path / "replies")
+    first = collect_in_rounds(prompts, [provider(30)], out, calls=2).collect()
+    assert sorted(log.read_text().split("\n")[:-1]) == sorted(f"ask {i}" for i in range(40))
+    assert len(first) == 40
+    again = collect_in_rounds(prompts, [provider(99)], out, calls=2)
+    assert len(log.read_text().split("\n")) - 1 == 50  # only the ten without a usable reply
+    assert open_prompts(prompts, again).count() == 0
+
+
+def test_a_failed_round_keeps_the_rounds_before(spark, tmp_path, monkeypatch):
+    prompts = spark.createDataFrame([("job", f"u{i}", "p") for i in range(32)],
+                                    "task string, subject_key string, prompt string")
+    plain, rounds = enrichment.collect, []
+
+    def stops_in_third(*args):
+        rounds.append(1)
+        if len(rounds) == 3:
+            raise RuntimeError("lost")
+        return plain(*args)
+
+    def good(prompt: str) -> str:
+        return '{"company": "A", "is_remote": true, "role_family": "B"}'  # made up for the test
+
+    monkeypatch.setattr(enrichment, "collect", stops_in_third)
+    with pytest.raises(RuntimeError):
+        collect_in_rounds(prompts, [good], str(tmp_path), calls=1)
+    kept = spark.read.parquet(str(tmp_path)).count()
+    assert 0 < kept < 32
+    assert collect_in_rounds(prompts, [good], str(tmp_path)).count() == 32
