@@ -2,6 +2,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from ingestkit.operators.common import drop_seen, keep_first, ordinal
@@ -60,7 +61,9 @@ def test_rerun_emits_nothing_and_replay_is_harmless(spark, sf001):
     assert replay == first
     second = dict(RUN.run_ingestion(spark, sf001, out_dir=root, ledger_dir=ledger, run_id=101).collect())
     assert second["news"] == 0 and second["jobs"] == 0
-    csv = spark.read.option("header", True).csv(os.path.join(root, "run_id=100", "csv", "jobs"))
+    exported = RUN.last_export(spark, os.path.join(root, "run_id=100")).filter("table_name = 'jobs'").first()
+    csv = spark.read.option("header", True).csv(exported.path)
+    assert csv.count() == exported.row_count == first["jobs"]
     assert csv.columns == ["schemaVersion", "recordType", "content.company", "content.date", "content.is_remote",
                            "content.role_family", "collectedAt"]
     assert csv.filter(~F.col("`content.date`").endswith("Z") | F.col("`content.date`").endswith("+00:00Z")).count() == 0
@@ -97,6 +100,21 @@ def test_export_counts_match_summary(spark, sf0001):
     assert set(exported) == set(run.TABLES)
 
 
+def test_failed_export_leaves_the_last_one_readable(spark, tmp_path):
+    root = str(tmp_path)
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    RUN.write_exports({"one": good, "two": good.limit(0)}, root)
+    before = RUN.last_export(spark, root).orderBy("table_name").collect()
+    assert [(row.table_name, row.row_count) for row in before] == [("one", 2), ("two", 0)]
+    broken = good.withColumn("name", F.raise_error(F.lit("disk full")).cast("string"))
+    with pytest.raises(RuntimeError, match="csv one.*parquet one"):
+        RUN.write_exports({"one": broken, "two": good}, root)
+    assert RUN.last_export(spark, root).orderBy("table_name").collect() == before
+    assert spark.read.option("header", True).csv(before[0].path).count() == 2
+    RUN.write_exports({"one": good.limit(1)}, root)
+    assert [row.row_count for row in RUN.last_export(spark, root).collect()] == [1]
+
+
 def test_envelope_keys_are_unique(spark, sf0001):
     from ingestkit.plans import run
 
