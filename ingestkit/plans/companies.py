@@ -71,6 +71,12 @@ def enriched(companies: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def with_product_names(rows: DataFrame) -> DataFrame:
+    """Adds ``raw_startup`` and ``product`` to `enriched` companies; a name that is missing falls back to the next."""
+    return rows.withColumn("raw_startup", F.coalesce(first_filled(F.col("startup_name")), F.col("name"))).withColumn(
+        "product", F.coalesce(first_filled(F.col("product_name")), F.col("raw_startup")))
+
+
 def first_listings(inp: Inputs, n: int) -> DataFrame:
     """The first ``n`` active companies of the directory with their employee counts."""
     return first_n(P.scan_companies(inp.payloads, employees=True), n)
@@ -94,9 +100,7 @@ def products_table(inp: Inputs, n: int, source_name: str = DIRECTORY_SOURCE_NAME
     ``firsts`` may pass in the first ``n`` companies already read for this run.
     """
     rows = enriched(first_n(P.scan_companies(inp.payloads), n) if firsts is None else firsts, inp.replies)
-    named = rows.withColumn("raw_startup", F.coalesce(first_filled(F.col("startup_name")), F.col("name"))).withColumn(
-        "product", F.coalesce(first_filled(F.col("product_name")), F.col("raw_startup")))
-    resolved = R.attach_resolution(named, "raw_startup", inp.seeds, "startup")
+    resolved = R.attach_resolution(with_product_names(rows), "raw_startup", inp.seeds, "startup")
     return resolved.select(
         "payload_id", "pos", F.lit("1.0").alias("schema_version"), F.lit("PRODUCT").alias("record_type"),
         F.lit(source_name).alias("source_name"), source_url_expr(url_prefix).alias("source_url"),

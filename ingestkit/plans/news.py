@@ -84,12 +84,12 @@ def page_views(articles: DataFrame, article: bool = True, phrases: bool = True)
     return articles.withColumn("views", udf(F.col("html")))
 
 
-def article_text_expr(html: Column, views: Column) -> Column:
+def article_text_expr(html: Column, views: Column, cap: int | None = ARTICLE_CAP) -> Column:
     kept = F.filter(views["paragraphs"], paragraph_kept)
     body = F.when(F.size(kept) > 0, F.array_join(kept, " ")).otherwise(views["page_text"])
     text = collapse_ws(body)
-    capped = F.when(F.length(text) > ARTICLE_CAP,
-                    F.concat(F.substring(text, 1, ARTICLE_CAP), F.lit(ARTICLE_MARKER))).otherwise(text)
+    capped = text if cap is None else F.when(
+        F.length(text) > cap, F.concat(F.substring(text, 1, cap), F.lit(ARTICLE_MARKER))).otherwise(text)
     return (
         F.when(html.isNull() | (html == ""), F.lit(FAILED_FETCH_TEXT))
         .when(views["parse_error"], F.lit(PARSE_ERROR_TEXT))
@@ -117,7 +117,7 @@ def chosen_fetches(urls: DataFrame, articles: DataFrame) -> DataFrame:
     return best.select("url", F.col("b.fetch_id").alias("fetch_id"))
 
 
-def bodies(urls: DataFrame, articles: DataFrame) -> DataFrame:
+def bodies(urls: DataFrame, articles: DataFrame, cap: int | None = ARTICLE_CAP) -> DataFrame:
     """Each URL with its chosen fetch, fetch_ok and extracted full_text; failed fetches keep their row.
 
     The choice is stored, so that Spark knows how small it is before it joins the pages.
@@ -126,7 +126,7 @@ def bodies(urls: DataFrame, articles: DataFrame) -> DataFrame:
     pages = articles.select("fetch_id", "status", "html").join(chosen, "fetch_id", "inner")
     texts = page_views(pages, phrases=False).select(
         "url", "fetch_id", ((F.col("status") == P.OK) & F.col("html").isNotNull() & (F.col("html") != ""))
-        .alias("fetch_ok"), article_text_expr(F.col("html"), F.col("views")).alias("full_text"))
+        .alias("fetch_ok"), article_text_expr(F.col("html"), F.col("views"), cap).alias("full_text"))
     joined = urls.join(texts, "url", "left")
     return joined.select(
         *urls.columns, "fetch_id", F.coalesce(F.col("fetch_ok"), F.lit(False)).alias("fetch_ok"),
