@@ -35,7 +35,7 @@ REPLY_SCHEMA = "task string, subject_key string, provider_rank int, reply string
 
 
 def product_prompts(companies: DataFrame) -> DataFrame:
-    tags = F.when(F.size(F.coalesce(F.col("tags"), F.array())) > 0, F.array_join(F.col("tags"), ", ")).otherwise("None")
+    tags = F.coalesce(first_filled(F.array_join("tags", ", ")), F.lit("None"))
     description = F.coalesce(first_filled(F.col("long_description"), F.col("one_liner")), F.lit(""))
     prompt = F.format_string(
         "Extract the company and its main product from this directory entry.\nName: %s\nDescription: %s\n"
