@@ -40,22 +40,21 @@ def article_texts(inp: Inputs) -> DataFrame:
     return titles.distinct().unionByName(bodies)
 
 
+def runs_of(length: int) -> Column:
+    """All runs of so many ``words``; near the end of a text they are shorter."""
+    return F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, length), " "))
+
+
 def name_places(names: DataFrame, texts: DataFrame) -> DataFrame:
     """``url, name, is_title`` wherever all words of a name stand in a row.
 
-    A name is looked up by that of its words which the fewest texts hold, so texts meet few names that they do not
-    contain. Those they meet are then searched for in the text.
+    Every run of as many words as some name has is looked up among the names, so the work grows with the texts
+    and with what is found in them, however many names share their words.
     """
-    texts = stored(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts-to-search")
-    name_words = names.select("name", F.explode(F.array_distinct(F.split("name", " "))).alias("word"))
-    held = stored(texts.select("text_id", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).join(
-        name_words.select("word").distinct(), "word", "left_semi"), "words-of-names")
-    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    rarest = name_words.join(spread, "word", "left").groupBy("name").agg(
-        F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word")).alias("r")).select("name", "r.word")
-    met = held.join(rarest, "word").select("text_id", "name")
-    padded = [F.concat(F.lit(" "), F.col(c), F.lit(" ")) for c in ("text", "name")]
-    return met.join(texts, "text_id").filter(F.contains(*padded)).select("url", "name", "is_title")
+    lengths = sorted(row.n for row in names.select(F.size(F.split("name", " ")).alias("n")).distinct().collect()) or [1]
+    found = texts.withColumn("words", F.split("text", " ")).select(
+        "url", "is_title", F.explode(F.array_distinct(F.flatten(F.array(*[runs_of(n) for n in lengths])))).alias("name"))
+    return found.join(names.select("name"), "name", "left_semi").select("url", "name", "is_title")
 
 
 def news_mentions(spark: SparkSession, base_dir: str) -> DataFrame:

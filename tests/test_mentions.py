@@ -60,6 +60,33 @@ def test_names_stand_in_a_row(spark):
     assert found == {("a", "ai"), ("a", "open ai"), ("a", "ai labs"), ("a", "labs open"), ("c", "größe 7")}
 
 
+def _most_rows(node) -> int:
+    """The largest number of rows that a node of an executed plan has made."""
+    kind = node.nodeName()
+    if "AdaptiveSparkPlan" in kind:
+        return _most_rows(node.executedPlan())
+    if "QueryStage" in kind:
+        return _most_rows(node.plan())
+    made, children = node.metrics().get("numOutputRows"), node.children()
+    return max([made.get().value() if made.isDefined() else 0,
+                *(_most_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_names_that_share_their_words_are_not_paired_with_every_text(spark):
+    words = [f"w{i}" for i in range(60)]
+    names = [(f"{a} {b}",) for i, a in enumerate(words) for j, b in enumerate(words) if j != i + 1] + [("w7 w8",)]
+    texts = spark.createDataFrame([(str(i), " ".join(words), False) for i in range(20)],
+                                  "url string, text string, is_title boolean")
+    found = mentions.name_places(spark.createDataFrame(names, "name string"), texts)
+    assert {(r.url, r.name) for r in found.collect()} == {(str(i), "w7 w8") for i in range(20)}
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) < 5000  # 70,840 pairs of a text and a name
+
+
+def test_texts_without_any_known_name(spark):
+    texts = spark.createDataFrame([("a", "open labs", True)], "url string, text string, is_title boolean")
+    assert mentions.name_places(spark.createDataFrame([], "name string"), texts).count() == 0
+
+
 def test_bodies_are_searched_beyond_the_length_of_news_texts(spark):
     long_text = "word " * 3000 + "Acme"
     pages = spark.createDataFrame([(1, "u", 200, None, f"<p>{long_text}</p>")],
