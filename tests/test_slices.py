@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
-from ingestkit.functions.html import article_views_udf, page_views
+from ingestkit.functions.html import article_views_udf, page_views, phrase_views_udf
 from ingestkit.functions.slices import SLICE, text_slices
 
 
@@ -19,7 +19,7 @@ def test_slices_hold_all_rows_and_few_bytes():
 
 def test_pages_are_given_back_in_parts():
     pages = [None, "", *(f"<article><p>{i} {'word ' * 20_000}</p></article>" for i in range(40))]
-    for udf, article in ((article_views_udf, True),):
+    for udf, article in ((article_views_udf, True), (phrase_views_udf, False)):
         parts = list(udf.func(iter([pa.array(pages)])))
         assert len(parts) > 3
         got = [tuple(row.values()) if row else None for part in parts for row in part.to_pylist()]
