@@ -6,6 +6,8 @@ import pyarrow as pa
 
 from ingestkit.functions.html import article_views_udf, page_views, phrase_views_udf
 from ingestkit.functions.slices import SLICE, text_slices
+from ingestkit.plans.news import filter_paragraphs
+from ingestkit.sources.tables import SCHEMAS
 
 
 def test_slices_hold_all_rows_and_few_bytes():
@@ -25,3 +27,11 @@ def test_pages_are_given_back_in_parts():
         got = [tuple(row.values()) if row else None for part in parts for row in part.to_pylist()]
         assert got[1:] == [page_views(page, article, not article) for page in pages[1:]]
         assert not any((got[0] or (None,)))
+
+
+def test_paragraphs_keep_their_page_and_place(spark, tmp_path):
+    long_text = " ".join(["word"] * 60_000)
+    pages = [(i, "u", 200, None, f"<p>short</p><p>{i} {long_text}</p>" if i % 5 else None) for i in range(20)]
+    spark.createDataFrame(pages, SCHEMAS["articles"]).coalesce(1).write.parquet(f"{tmp_path}/articles.parquet")
+    found = filter_paragraphs(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(i, 2, f"{i} {long_text}") for i in range(20) if i % 5]
