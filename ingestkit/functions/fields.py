@@ -6,13 +6,16 @@ import json
 from collections.abc import Iterator
 from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.functions.slices import text_slices
+
 RECORD_PATHS = {"rss": ["rss", "channel", "item"], "rss_jobs": ["rss", "channel", "item"], "atom": ["feed", "entry"]}
 JSON_TYPES = {bool: "boolean", type(None): "null", float: "number", str: "string", list: "array"}
 FIELD_SHAPES = T.ArrayType(T.StructType().add("field", "string").add("n", "long").add("types", T.ArrayType(T.StringType())))
+SHAPES = pa.list_(pa.struct([("field", pa.string()), ("n", pa.int64()), ("types", pa.list_(pa.string()))]))
 
 
 def _json_fields(record) -> dict[str, tuple[bool, set[str]]]:
@@ -79,7 +82,10 @@ def _shapes(kind: str, body: str) -> Iterator[tuple[str | None, int, list[str]]]
         yield safe, sum(filled for filled, _ in carried), sorted(set().union(*(types for _, types in carried)))
 
 
-@F.pandas_udf(FIELD_SHAPES)
-def field_shapes(kinds: pd.Series, bodies: pd.Series) -> pd.Series:
+@F.arrow_udf(FIELD_SHAPES)
+def field_shapes(payloads: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Per field of a payload, how many records fill it and with which types; the null field counts all records."""
-    return pd.Series([[{"field": f, "n": n, "types": t} for f, n, t in _shapes(*row)] for row in zip(kinds, bodies)])
+    for kinds, bodies in payloads:
+        for texts, their_kinds in text_slices(bodies, kinds):
+            yield pa.array([[{"field": f, "n": n, "types": t} for f, n, t in _shapes(*row)]
+                            for row in zip(their_kinds.to_pylist(), texts.to_pylist())], SHAPES)
