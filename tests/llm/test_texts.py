@@ -64,6 +64,13 @@ def test_long_runs_do_not_meet_in_one_suffix_array(spark, monkeypatch):
     assert (largest or 0) <= 20_000
 
 
+def test_neighbouring_windows_come_back_as_one_run(spark):
+    pieces = spark.createDataFrame([(1, 10, 400, [*range(101), *range(900, 1141)]), (1, 11, 140, list(range(20, 101)))],
+                                   "anchor long, content long, size int, windows array<long>")
+    found = {row.content: list(map(tuple, row.spans)) for row in repeated_text.count_windows(pieces, 60).collect()}
+    assert found == {10: [(20, 160)], 11: [(0, 140)]}
+
+
 def test_removing_repeats_keeps_rows_and_columns(odd_documents):
     left = repeated_text.without_repeats(odd_documents, 60)
     assert left.columns == odd_documents.columns
