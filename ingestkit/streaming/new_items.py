@@ -38,7 +38,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
 
     The first item per URL of each family is computed once and kept for the batch (it has one row per
     URL); the tables and the emitted URLs are both built from it, so each payload of the batch is
-    parsed once per family.
+    parsed once per family. Of the replies, only those about the batch's new jobs are parsed.
     """
     ledger_dir = f"{out_dir}/ledger"
     run_inp, _ = with_ledger(inp.override(payloads=batch), ledger_dir, batch_id)
@@ -52,7 +52,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inp: Inp
         news = N.news_table(run_inp, as_of, firsts=new_news)
         news.write.mode("overwrite").parquet(f"{out_dir}/news/batch={batch_id}")
         new_jobs = job_firsts.join(emitted.filter("kind = 'job'").select("url"), "url", "left_semi")
-        jobs = J.jobs_table(run_inp, as_of, firsts=new_jobs).select(*J.JOBS_COLUMNS)
+        replies = inp.replies.join(new_jobs.select(F.col("url").alias("subject_key")), "subject_key", "left_semi")
+        jobs = J.jobs_table(run_inp.override(replies=replies), as_of, firsts=new_jobs).select(*J.JOBS_COLUMNS)
         jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/batch={batch_id}")
         emitted.write.mode("overwrite").parquet(f"{out_dir}/emitted/batch={batch_id}")
     finally:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ingestkit.sources.tables import SCHEMAS, Inputs
+from ingestkit.streaming import new_items
 from ingestkit.streaming.new_items import run_stream
 
 
@@ -72,3 +73,24 @@ def test_batching_does_not_change_what_is_emitted(spark, sf0001):
         for table, urls in (("news", "ac"), ("jobs", "b")):
             rows = spark.read.parquet(f"{root}/out/{table}").collect()
             assert sorted(row.url[-1] for row in rows) == list(urls)
+
+
+def test_a_batch_parses_only_replies_about_its_jobs(spark, sf0001, monkeypatch):
+    # A posting and replies made up for this test.
+    body = json.dumps({"jobs": [{"absolute_url": "http://x.test/a", "updated_at": "2026-06-03T06:00:00Z",
+                                 "title": "Engineer", "location": "Remote", "content": ""}]})
+    payloads = spark.createDataFrame([(1, 1, "board", "", None, datetime(2026, 6, 3, 12), 200, body)], SCHEMAS["payloads"])
+    replies = spark.createDataFrame([(i, "job", f"http://x.test/{name}", 1, "{}", None) for i, name in enumerate("aabc")],
+                                    SCHEMAS["replies"])
+    given, jobs_table = [], new_items.J.jobs_table
+
+    def watched(inp, *args, **kwargs):
+        given.extend(row.reply_id for row in inp.replies.collect())
+        return jobs_table(inp, *args, **kwargs)
+
+    monkeypatch.setattr(new_items.J, "jobs_table", watched)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    _land(payloads, f"{root}/landing", "2026-06-01", "2026-07-01")
+    emitted = run_stream(spark, f"{root}/landing", Inputs(spark, sf0001).override(replies=replies), f"{root}/out")
+    assert [row.url for row in emitted.collect()] == ["http://x.test/a"]
+    assert sorted(given) == [0, 1]
