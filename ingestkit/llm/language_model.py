@@ -3,9 +3,10 @@
 The words of a corpus are customers of restaurants, one for each context, and all customers of one table eat the
 same word. Who opens a table in a context's restaurant also enters the parent restaurant, which all contexts
 share; so a word never met in a context is judged by how many contexts it is met in. The context of a word is
-the word before it if that is among the most frequent ones, and otherwise how that word ends. This keeps the
-restaurants few and everything about one word in one row, however large the corpus: words are seated side by
-side, and only the number of tables in each restaurant passes between rounds.
+the word before it, whichever that is.
+
+Restaurants are kept as one row for each pair of words that follow each other, and one for each word. A customer
+who comes alone always takes one table, so only pairs met more than once are seated anew in each round.
 """
 
 from __future__ import annotations
@@ -23,31 +24,28 @@ from ingestkit.llm.word_scan import Words, byte_set, scan_words, text_chunks
 from ingestkit.session import ship_package, stored
 
 SPACES = b" \t\n\x0b\x0c\r"
-END = np.uint64(0)          # code of the token that ends every text
-LEADERS = 255               # words that are contexts of their own; others count by their last byte
-CONTEXTS = LEADERS + 257    # the last one stands before the first word of a text
-HEAD = 1 << 14              # most frequent words, whose probabilities every task holds
-ROUNDS, SETTLING, SAMPLES = 2, 2, 4  # rounds over the corpus; in each, sweeps left out and sweeps averaged
+END = np.uint64(0)          # code of the token that ends every text; it also stands before the first word
+HEAD = 1 << 19              # most frequent words and pairs, whose parts of a score every task holds
+LEADERS = 255               # words whose followers are counted by several tasks
+ROUNDS, SAMPLES = 2, 4      # rounds over all seats; in each, draws averaged
 FEW = 64                    # customers of one word whose seatings are all weighed
 STRENGTH = 1.0              # of every restaurant
 
 
-def tokens_of(words: Words, texts: int, leaders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, code and context of every token, in order: all words and one end for each text."""
+def tokens_of(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and code of every token, in order: all words and one end for each text."""
     place = np.arange(len(words.codes)) + words.texts
     ends = np.cumsum(np.bincount(words.texts, minlength=texts) + 1) - 1
     text = np.empty(len(place) + texts, dtype=np.int64)
     code = np.full(len(text), END)
-    context = np.full(len(text) + 1, CONTEXTS - 1, dtype=np.int64)
     text[place], text[ends] = words.texts, np.arange(texts)
     code[place] = words.codes
-    context[place + 1] = LEADERS + words.data[words.ends - 1]
-    if len(leaders):
-        order = np.argsort(leaders)
-        found = order[np.minimum(np.searchsorted(leaders[order], words.codes), len(leaders) - 1)]
-        leads = leaders[found] == words.codes
-        context[place[leads] + 1] = found[leads]
-    return text, code, context[:-1]
+    return text, code
+
+
+def before(tokens: np.ndarray, end: int | np.uint64) -> np.ndarray:
+    """The context of every token: the one before it, which for a first word is the end of another text."""
+    return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]])
 
 
 def count_codes(docs: DataFrame) -> DataFrame:
@@ -64,24 +62,30 @@ def count_codes(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def seat_words(docs: DataFrame, leaders: np.ndarray) -> DataFrame:
-    """``word, contexts, counts``: one row per word with the contexts it is met in and how often."""
+def count_pairs(docs: DataFrame, leaders: np.ndarray) -> DataFrame:
+    """``context, word, n``: how often each token follows each other one.
+
+    Pairs meet by their context, which keeps them small on their way; those of ``leaders`` are spread by the word.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_chunks(batch):
-                _, code, context = tokens_of(scan_words(texts, byte_set(SPACES)), len(texts), leaders)
-                codes, ids = np.unique(code, return_inverse=True)
-                pairs, counts = np.unique(ids * CONTEXTS + context, return_counts=True)
+                if not texts:
+                    continue
+                codes, ids = np.unique(tokens_of(scan_words(texts, byte_set(SPACES)), len(texts))[1],
+                                       return_inverse=True)
+                pairs, counts = np.unique(before(ids, 0) * len(codes) + ids, return_counts=True)  # END is code 0
+                context, word = np.divmod(pairs, len(codes))
+                part = np.where(np.isin(codes, leaders)[context], codes[word] % np.uint64(64), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[pairs // CONTEXTS].view(np.int64)), pa.array((pairs % CONTEXTS).astype(np.int32)),
-                     pa.array(counts)], ["word", "context", "n"])
+                    [pa.array(codes[context].view(np.int64)), pa.array(part.astype(np.int32)),
+                     pa.array(codes[word].view(np.int64)), pa.array(counts.astype(np.int32))],
+                    ["context", "part", "word", "n"])
 
-    pairs = docs.select("text").mapInArrow(run, "word long, context int, n long").repartition("word")
-    return (pairs.groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word")
-            .agg(F.collect_list(F.struct("context", "n")).alias("met"))
-            .select("word", F.col("met.context").alias("contexts"), F.col("met.n").alias("counts")))
+    return (docs.select("text").mapInArrow(run, "context long, part int, word long, n int")
+            .repartition("context", "part").groupBy("context", "part", "word").agg(F.sum("n").alias("n")).drop("part"))
 
 
 def seatings(discount: float) -> np.ndarray:
@@ -124,138 +128,121 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.ra
     return tables
 
 
-@dataclass
-class Restaurants:
-    """Customers and tables of every context and of their shared parent, and the discounts."""
+def guests(words: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``word, n, tables, entered``: tables in the restaurant of each word, and its customers in the parent.
 
-    words: int
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    discount: float
-    parent_discount: float
+    Both are as many as its occurrences, less those who joined a table. Only ``repeated`` pairs have such.
+    """
+    joined, none, all_alone = F.col("tables") - F.col("n"), F.lit(0.0), F.col("n").cast("double")
+    rows = (words.select("word", "n", all_alone.alias("tables"), all_alone.alias("entered"))
+            .union(repeated.select("context", F.lit(0).cast("long"), joined, none))
+            .union(repeated.select("word", F.lit(0).cast("long"), none, joined)))
+    return rows.groupBy("word").agg(*[F.sum(name).alias(name) for name in ("n", "tables", "entered")])
+
+
+def discount_of(rows: DataFrame, customers: str) -> float:
+    """The discount that follows from how many groups have one and two customers."""
+    one, two = rows.agg(F.count_if(F.col(customers) == 1), F.count_if(F.col(customers) == 2)).first()
+    return min(max(one / (one + 2 * two), 0.05), 0.95) if one else 0.5
 
-    @property
-    def new_table(self) -> np.ndarray:
-        """Weight of a new table in each context, before the word's own probability."""
-        return STRENGTH + self.discount * self.tables
 
-    @property
-    def new_parent_table(self) -> float:
-        """The same in the parent for one word: all words, and one for those never met, are equally likely."""
-        return (STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
+def with_pull(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with ``pull``, the weight of a new table for the word in its context."""
+    return (pairs.join(words.select(F.col("word").alias("context"), "new_table"), "context")
+            .join(words.select("word", "share"), "word")
+            .select("context", "word", "n", "tables", (F.col("new_table") * F.col("share")).alias("pull")))
 
-    def share(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """Probability in the parent of words with so many customers at so many tables there."""
-        return ((customers - self.parent_discount * tables + self.new_parent_table)
-                / (STRENGTH + self.tables.sum()))
 
+def seat_pairs(pairs: DataFrame, discount: float) -> DataFrame:
+    """Seat the customers of every pair anew, given everybody else; ``tables`` is the mean of some draws."""
 
-def _flat(batch: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
-    return np.array(batch[name].flatten(), dtype=kind)
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        random = np.random.default_rng(abs(batch["word"][0].as_py()))
+        counts, pull = np.array(batch["n"]), np.array(batch["pull"])
+        tables = sum(seat(counts, pull, discount, random) for _ in range(SAMPLES)) / SAMPLES
+        return pa.RecordBatch.from_arrays([batch["context"], batch["word"], batch["n"], pa.array(tables)],
+                                          ["context", "word", "n", "tables"])
 
+    return map_batches(pairs, step, "context long, word long, n long, tables double")
 
-def sample_tables(seats: DataFrame, state: Restaurants) -> DataFrame:
-    """``seats`` with ``tables`` of each word and context and ``parent_tables``, averaged over sweeps.
 
-    A sweep seats the customers of every word anew, first in the contexts and then in the parent, where each
-    table of a context is a customer. The other words' tables are those of the round before.
-    """
+def seat_parent(rooms: DataFrame, pull: float, discount: float) -> DataFrame:
+    """``rooms`` with ``parent_tables``, at which the word's customers in the parent sit."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        contexts, counts = _flat(batch, "contexts", np.int64), _flat(batch, "counts", np.int64)
-        offsets = np.array(batch["contexts"].offsets) - batch["contexts"].offsets[0].as_py()
-        sizes = np.diff(offsets)
         random = np.random.default_rng(abs(batch["word"][0].as_py()))
-        own, parent = np.ones(len(counts)), np.ones(len(sizes))
-        own_sum, parent_sum = np.zeros(len(counts)), np.zeros(len(sizes))
-        for sweep in range(SETTLING + SAMPLES):
-            known = np.repeat(state.share(np.add.reduceat(own, offsets[:-1]), parent), sizes)
-            own = seat(counts, state.new_table[contexts] * known, state.discount, random)
-            entered = np.add.reduceat(own, offsets[:-1]).astype(np.int64)
-            parent = seat(entered, np.full(len(sizes), state.new_parent_table), state.parent_discount, random)
-            if sweep >= SETTLING:
-                own_sum += own
-                parent_sum += parent
-        tables = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(own_sum / SAMPLES))
-        return pa.RecordBatch.from_arrays([*(batch[name] for name in ("word", "contexts", "counts")), tables,
-                                           pa.array(parent_sum / SAMPLES)],
-                                          ["word", "contexts", "counts", "tables", "parent_tables"])
-
-    return map_batches(seats.select("word", "contexts", "counts"), step, "word long, contexts array<int>, "
-                       "counts array<long>, tables array<double>, parent_tables double")
-
-
-def survey(seats: DataFrame) -> Restaurants:
-    """Totals over all words; discounts follow from how many groups have one and two customers."""
+        entered = np.array(batch["entered"])
+        customers = np.floor(entered + random.random(len(entered))).astype(np.int64)
+        tables = sum(seat(customers, np.full(len(entered), pull), discount, random) for _ in range(SAMPLES)) / SAMPLES
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.minimum(tables, entered))],
+                                          [*batch.schema.names, "parent_tables"])
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        contexts, counts = _flat(batch, "contexts", np.int64), _flat(batch, "counts", np.int64)
-        met = np.diff(np.array(batch["contexts"].offsets))
-        rows = np.zeros((CONTEXTS + 1, 2))
-        rows[:-1, 0] = np.bincount(contexts, counts, CONTEXTS)
-        rows[:-1, 1] = np.bincount(contexts, _flat(batch, "tables", float), CONTEXTS)
-        rows[-1] = len(met), np.array(batch["parent_tables"]).sum()
-        groups = [[(counts == 1).sum(), (counts == 2).sum()], [(met == 1).sum(), (met == 2).sum()]]
-        rows = np.concatenate([rows, groups])
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), pa.array(rows[:, 0]),
-                                           pa.array(rows[:, 1])], ["place", "x", "y"])
-
-    sums = map_batches(seats, step, "place int, x double, y double").groupBy("place").agg(F.sum("x"), F.sum("y"))
-    totals = np.zeros((CONTEXTS + 3, 2))
-    for place, x, y in sums.collect():  # one row per context
-        totals[place] = x, y
-    discounts = [min(max(one / (one + 2 * two), 0.05), 0.95) if one else 0.5 for one, two in totals[-2:]]
-    return Restaurants(int(totals[CONTEXTS, 0]), totals[:CONTEXTS, 0], totals[:CONTEXTS, 1], totals[CONTEXTS, 1],
-                       *discounts)
+    return map_batches(rooms, step, "word long, n long, tables double, entered double, parent_tables double")
 
 
 @dataclass
 class LanguageModel:
-    """Every word's row, the restaurants' totals, and how many training tokens there were."""
-
-    seats: DataFrame
-    state: Restaurants
-    leaders: np.ndarray
-    head: np.ndarray
-    tokens: int
+    """Rows of all words and pairs, and what is the same for all of them.
 
-    def base(self, count: Column | np.ndarray) -> Column | np.ndarray:
-        """Smoothed share of a word by its count alone."""
-        return (count + 0.5) / (self.tokens + 0.5 * (self.state.words + 1))
+    ``words`` has ``word, n, new_table, share``: its occurrences, the weight of a new table in its restaurant and
+    its probability in the parent. ``pairs`` has ``context, word, n, tables``.
+    """
 
-    @property
-    def backoff(self) -> np.ndarray:
-        """Share of each context that goes to the parent's probabilities."""
-        return self.state.new_table / (STRENGTH + self.state.customers)
+    words: DataFrame
+    pairs: DataFrame
+    discount: float
+    unseen: float  # probability in the parent of a word never met
+    tokens: int
+    kinds: int
 
 
 def fit(docs: DataFrame) -> LanguageModel:
     """A model of all texts in ``docs``; null texts are empty, repeated rows count again."""
     words = stored(count_codes(docs), "word-counts")
-    tokens = words.agg(F.sum("n")).first()[0] or 0
-    head = np.array([row.word for row in words.orderBy(F.desc("n"), "word").limit(HEAD).collect()],
-                    dtype=np.int64).view(np.uint64)
-    leaders = head[head != END][:LEADERS]
-    seats = stored(seat_words(docs, leaders), "seats")
-    first = seats.withColumns({"tables": F.transform("counts", lambda _: F.lit(1.0)), "parent_tables": F.lit(1.0)})
-    state = survey(first)
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    leaders = np.array([row.word for row in words.orderBy(F.desc("n"), "word").limit(LEADERS).collect()], np.int64)
+    pairs = stored(count_pairs(docs, leaders.view(np.uint64)), "pair-counts").withColumn("tables", F.lit(1.0))
+    repeated = pairs.filter("n > 1")
+    rooms = stored(guests(words, repeated).withColumn("parent_tables", F.lit(1.0)), "rooms")
+    discount, parent_discount = discount_of(pairs, "n"), discount_of(rooms, "entered")
+
+    def judged(rooms: DataFrame) -> tuple[DataFrame, float, float]:
+        """Rows of `LanguageModel.words`, and weight and probability in the parent of a word never met."""
+        entered, tables = rooms.agg(F.sum("entered"), F.sum("parent_tables")).first()
+        pull = (STRENGTH + parent_discount * (tables or 0)) / (kinds + 1)  # all words and one for those never met
+        everybody = STRENGTH + (entered or 0)
+        share = (F.col("entered") - parent_discount * F.col("parent_tables") + pull) / everybody
+        return (rooms.select("word", "n", (STRENGTH + discount * F.col("tables")).alias("new_table"),
+                             share.alias("share")), pull, pull / everybody)
+
+    state, pull, unseen = judged(rooms)
     for _ in range(ROUNDS):
-        seats = stored(sample_tables(seats, state), "seats")
-        state = survey(seats)
-    return LanguageModel(seats, state, leaders, head, tokens)
+        repeated = stored(seat_pairs(with_pull(repeated, state), discount), "seats")
+        state, pull, unseen = judged(stored(seat_parent(guests(words, repeated), pull, parent_discount), "rooms"))
+    return LanguageModel(state, pairs.filter("n = 1").unionByName(repeated), discount, unseen, tokens, kinds)
 
 
-def word_rows(model: LanguageModel) -> DataFrame:
-    """``word, count, share, contexts, extra``: probability in the parent, and what each context adds to it."""
-    state = model.state
-    room = F.lit((STRENGTH + state.customers).tolist())
-    extra = F.zip_with(F.arrays_zip("contexts", "counts"), "tables", lambda met, tables: (
-        (met["counts"] - tables * state.discount) / F.get(room, met["contexts"])))
-    entered = F.aggregate("tables", F.lit(0.0), lambda a, b: a + b)
-    return model.seats.select(
-        "word", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("count"),
-        state.share(entered, F.col("parent_tables")).alias("share"), "contexts", extra.alias("extra"))
+def score_parts(model: LanguageModel) -> DataFrame:
+    """``code, n, known, base, score``: what each word and each pair adds to the scores of a text it stands in.
+
+    A word's probability is that of a new table in its context times its share in the parent, and more if the
+    pair is known. The first two are factors of single words, so logarithms of all three can be added up
+    separately. Parts of words are relative to a word never met.
+    """
+    alone = F.col("share") / model.unseen * F.col("new_table") / (STRENGTH + F.col("n"))
+    words = model.words.select(F.col("word").alias("code"), "n", F.lit(1).alias("known"),
+                               F.log10(2 * F.col("n") + 1).alias("base"), F.log10(alone).alias("score"))
+    met = (F.col("n") - model.discount * F.col("tables")) / F.col("pull")
+    turned = F.shiftleft("context", 21).bitwiseOR(F.shiftrightunsigned("context", 43))
+    pairs = with_pull(model.pairs, model.words).select(
+        F.bitwise_not("word").bitwiseXOR(turned), "n", F.lit(0), F.lit(0.0), F.log10(1 + met))
+    return words.union(pairs)
+
+
+def pair_codes(code: np.ndarray) -> np.ndarray:
+    """For every token, the code in `score_parts` of it and the one before."""
+    context = before(code, END)
+    return ~code ^ (context << np.uint64(21) | context >> np.uint64(43))
 
 
 DOC = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -266,21 +253,25 @@ def text_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
     Scores are log10 probabilities of the whole text with its end: by word counts alone, and by the model.
-    Frequent words are scored where the text is read; the others meet their word's row in a join.
+    Parts of frequent words and pairs are added where the text is read; the others meet their rows in a join.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = word_rows(model)
-    frequent = spark.createDataFrame([(word,) for word in model.head.view(np.int64).tolist()], "word long")
-    table = rows.join(F.broadcast(frequent), "word").toPandas()  # at most HEAD rows
-    extra = np.zeros((len(table), CONTEXTS), np.float32)
-    for row, (contexts, values) in enumerate(zip(table["contexts"], table["extra"])):
-        extra[row, contexts] = values
-    codes = table["word"].to_numpy(np.int64).view(np.uint64)
+    level = F.floor(8 * F.log2("n")).cast("int").alias("level")
+    numbers = model.words.select(level).union(model.pairs.select(level)).groupBy("level").count()
+    least, room = 0, HEAD
+    for row in numbers.orderBy(F.desc("level")).collect():  # eight for each doubling of n
+        room -= row["count"]
+        if room < 0:
+            least = row["level"] + 1
+            break
+    parts = score_parts(model)
+    table = parts.filter(level >= least).toPandas()  # at most HEAD rows
+    codes = table["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
-    base = np.log10(model.base(table["count"].to_numpy(float)))
     shared = spark.sparkContext.broadcast(
-        (codes[order], extra[order], table["share"].to_numpy(float)[order], base[order], model.backoff, model.leaders))
+        (codes[order], *(table[name].to_numpy(float)[order] for name in ("known", "base", "score"))))
+    nothing = np.log10([0.5 / (model.tokens + 0.5 * (model.kinds + 1)), model.unseen])  # scores of a word never met
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,40 +279,36 @@ def text_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield scored(batch.slice(chunk.start, len(texts)), texts)
 
     def scored(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        known, extra, share, base, backoff, leaders = shared.value
-        text, code, context = tokens_of(scan_words(texts, byte_set(SPACES)), len(texts), leaders)
-        at = np.minimum(np.searchsorted(known, code), max(len(known) - 1, 0))
-        here = known[at] == code if len(known) else np.zeros(len(code), bool)
-        at, text_here, context_here = at[here], text[here], context[here]
-        score = np.log10(extra[at, context_here] + backoff[context_here] * share[at])
+        frequent, *values = shared.value
         n = len(texts)
-        sums = [np.bincount(text, minlength=n), np.bincount(text_here, minlength=n),
-                np.bincount(text_here, base[at], n), np.bincount(text_here, score, n)]
+        text, code = tokens_of(scan_words(texts, byte_set(SPACES)), n)
+        tokens = np.bincount(text, minlength=n)
+        sums = [np.zeros(n), tokens * nothing[0], tokens * nothing[1]]
+        keys = np.array(batch["key"])
+        owners, missing = [keys], [~keys]
+        for wanted in (code, pair_codes(code)):
+            at = np.minimum(np.searchsorted(frequent, wanted), max(len(frequent) - 1, 0))
+            here = frequent[at] == wanted if len(frequent) else np.zeros(len(wanted), bool)
+            for total, value in zip(sums, values):
+                total += np.bincount(text[here], value[at[here]], n)
+            owners.append(keys[text[~here]])
+            missing.append(wanted[~here].view(np.int64))
         columns = [batch["doc_id"], batch["held_out"],
-                   *(pa.array(column, field.type, safe=False) for column, field in zip(sums, list(DOC)[2:]))]
+                   *(pa.array(column, field.type, safe=False) for column, field in zip([tokens, *sums], list(DOC)[2:]))]
         doc = pa.StructArray.from_arrays(columns, fields=list(DOC))
-        rest = np.flatnonzero(~here)
-        rest = rest[np.lexsort((code[rest], text[rest]))]
-        keys = np.array(batch["key"])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([keys, keys[text[rest]]])),
-             pa.array(np.concatenate([~keys, code[rest].view(np.int64)])),
-             pa.array(np.concatenate([np.full(n, -1), context[rest]]).astype(np.int32)),
-             pa.concat_arrays([doc, pa.nulls(len(rest), DOC)])], ["key", "word", "context", "doc"])
+        rows = np.concatenate(owners)
+        docs = pa.concat_arrays([doc, pa.nulls(len(rows) - n, DOC)])
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(missing)), docs],
+                                          ["key", "code", "doc"])
 
     kind = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    parts = (docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "held_out", "text")
-             .mapInArrow(run, f"key long, word long, context int, doc struct<{kind}>"))
-    unseen = float(model.state.share(0, 0))
-    is_word = F.col("context") >= 0
-    chance = (F.coalesce(F.get("extra", F.array_position("contexts", F.col("context")).cast("int") - 1), F.lit(0.0))
-              + F.get(F.lit(model.backoff.tolist()), "context") * F.coalesce("share", F.lit(unseen)))
-    return (parts.join(rows, "word", "left").select(
+    rows = (docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "held_out", "text")
+            .mapInArrow(run, f"key long, code long, doc struct<{kind}>"))
+    rare = parts.filter(level < least).drop("n")
+    return (rows.join(rare, "code", "left").filter("doc is not null or known is not null").select(
         "key", "doc.doc_id", "doc.held_out", "doc.n_tokens",
-        F.when(is_word, F.col("count").isNotNull().cast("long")).otherwise(F.col("doc.n_known")).alias("n_known"),
-        F.when(is_word, F.log10(model.base(F.coalesce("count", F.lit(0))))).otherwise(F.col("doc.base_score"))
-        .alias("base_score"),
-        F.when(is_word, F.log10(chance)).otherwise(F.col("doc.score")).alias("score"))
+        *[F.when(F.col("doc").isNotNull(), F.col(f"doc.{name}")).otherwise(F.col(part)).alias(name)
+          for name, part in (("n_known", "known"), ("base_score", "base"), ("score", "score"))])
         .groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
                             *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")])
         .drop("key"))

@@ -63,12 +63,27 @@ def test_no_documents(spark, odd_documents, tmp_path):
 
 def test_probabilities_of_every_context_add_up_to_one(spark, sf001):
     model = language_model.fit(spark.read.parquet(f"{sf001}/documents.parquet"))
-    rows = language_model.word_rows(model)
-    parent = rows.agg(F.sum("share")).first()[0] + model.state.share(0, 0)
+    parent = model.words.agg(F.sum("share")).first()[0] + model.unseen
     assert parent == pytest.approx(1)
-    extra = rows.select(F.explode(F.arrays_zip("contexts", "extra")).alias("met")).groupBy("met.contexts").agg(F.sum("met.extra"))
-    for context, share in extra.collect():
-        assert share + model.backoff[context] * parent == pytest.approx(1)
+    extra = model.pairs.groupBy(F.col("context").alias("word")).agg(
+        F.sum(F.col("n") - model.discount * F.col("tables")).alias("extra"))
+    contexts = model.words.join(extra, "word", "left").collect()
+    assert len(contexts) == model.kinds
+    for row in contexts:
+        assert (row.extra + row.new_table * parent) / (language_model.STRENGTH + row.n) == pytest.approx(1)
+
+
+def test_rare_words_are_contexts_of_their_own(spark):
+    """Made-up texts: 600 equally frequent words that end alike, each followed by a word of its own."""
+    pairs = [(f"left{i}x", f"right{i}y") for i in range(600)]
+    docs = spark.createDataFrame([(i, f"{a} {b}", False) for i, (a, b) in enumerate(pairs * 3)],
+                                 "doc_id long, text string, held_out boolean")
+    asked = spark.createDataFrame([(i, f"{a} {pairs[(i + shift) % 600][1]}", True) for shift in (0, 1)
+                                   for i, (a, _) in enumerate(pairs)], docs.schema)
+    scores = language_model.text_scores(asked.coalesce(1), language_model.fit(docs)).groupBy("doc_id").agg(
+        F.max("score").alias("together"), F.min("score").alias("apart")).collect()
+    assert len(scores) == 600
+    assert all(row.together > row.apart + 1 for row in scores)
 
 
 @pytest.mark.parametrize("customers, pull, discount", [(2, 0.1, 0.5), (9, 1.7, 0.6), (64, 30, 0.8), (65, 30, 0.8),
