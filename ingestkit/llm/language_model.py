@@ -7,6 +7,9 @@ the word before it, whichever that is.
 
 Restaurants are kept as one row for each pair of words that follow each other, and one for each word. A customer
 who comes alone always takes one table, so only pairs met more than once are seated anew in each round.
+
+Most pairs are met once, and there are nearly half as many pairs as words in the corpus. So frequent words get
+small numbers as codes, and pairs travel between tasks in compressed parcels.
 """
 
 from __future__ import annotations
@@ -16,17 +19,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.llm.parcels import by_part, opened, sealed
 from ingestkit.llm.tables import map_batches, read_corpus_table
 from ingestkit.llm.word_scan import Words, byte_set, scan_words, text_chunks
 from ingestkit.session import ship_package, stored
 
 SPACES = b" \t\n\x0b\x0c\r"
 END = np.uint64(0)          # code of the token that ends every text; it also stands before the first word
+NAMED = 1 << 19             # most frequent words, which get small numbers as codes
 HEAD = 1 << 19              # most frequent words and pairs, whose parts of a score every task holds
-LEADERS = 255               # words whose followers are counted by several tasks
+PART = 1 << 20              # pairs counted or looked up at once
 ROUNDS, SAMPLES = 2, 4      # rounds over all seats; in each, draws averaged
 FEW = 64                    # customers of one word whose seatings are all weighed
 STRENGTH = 1.0              # of every restaurant
@@ -48,6 +54,27 @@ def before(tokens: np.ndarray, end: int | np.uint64) -> np.ndarray:
     return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]])
 
 
+def renamed(codes: np.ndarray, names: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Codes with those of frequent words replaced by small numbers; ``names`` has both, the former in order."""
+    frequent, numbers = names
+    at = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
+    return np.where(frequent[at] == codes, numbers[at], codes)
+
+
+def named_tokens(texts: list[bytes], names: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Text of every token, its place among the different codes, and these in order; `END` is the first."""
+    text, tokens = tokens_of(scan_words(texts, byte_set(SPACES)), len(texts))
+    codes, places = np.unique(tokens, return_inverse=True)
+    codes = renamed(codes, names)
+    order = np.argsort(codes)
+    return text, np.argsort(order)[places], codes[order]
+
+
+def pair_codes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One code for each pair of codes, as in `score_parts`; no two pairs of frequent words share one."""
+    return ~word ^ (context << np.uint64(21) | context >> np.uint64(43))
+
+
 def count_codes(docs: DataFrame) -> DataFrame:
     """``word, n``: code and number of occurrences of every token."""
     ship_package(docs.sparkSession)
@@ -62,11 +89,38 @@ def count_codes(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, leaders: np.ndarray) -> DataFrame:
-    """``context, word, n``: how often each token follows each other one.
+def level_of(count: str) -> Column:
+    """Levels of frequency: eight for each doubling."""
+    return F.floor(8 * F.log2(count)).cast("int")
 
-    Pairs meet by their context, which keeps them small on their way; those of ``leaders`` are spread by the word.
-    """
+
+def least_level(rows: DataFrame, room: int) -> int:
+    """The lowest `level_of` ``n`` from which on there are at most ``room`` rows."""
+    for row in rows.groupBy(level_of("n").alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            return row["level"] + 1
+    return 0
+
+
+def name_words(words: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """``words`` with small numbers, from 1, as codes of at most `NAMED` frequent ones, and the table for `renamed`."""
+    frequent = words.filter(level_of("n") >= least_level(words, NAMED)).toPandas()
+    codes, n = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+    codes = codes[np.lexsort((codes, -n))]
+    codes = np.append(END, codes[codes != END])
+    order = np.argsort(codes)
+    names = words.sparkSession.sparkContext.broadcast((codes[order], order.astype(np.uint64)))
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        codes = renamed(np.array(batch["word"]).view(np.uint64), names.value)
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), batch["n"]], ["word", "n"])
+
+    return map_batches(words, step, "word long, n long"), names
+
+
+def count_pairs(docs: DataFrame, names: Broadcast, parts: int) -> DataFrame:
+    """``context, word, n``: how often each token follows each other one."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,18 +128,23 @@ def count_pairs(docs: DataFrame, leaders: np.ndarray) -> DataFrame:
             for _, texts in text_chunks(batch):
                 if not texts:
                     continue
-                codes, ids = np.unique(tokens_of(scan_words(texts, byte_set(SPACES)), len(texts))[1],
-                                       return_inverse=True)
-                pairs, counts = np.unique(before(ids, 0) * len(codes) + ids, return_counts=True)  # END is code 0
-                context, word = np.divmod(pairs, len(codes))
-                part = np.where(np.isin(codes, leaders)[context], codes[word] % np.uint64(64), 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[context].view(np.int64)), pa.array(part.astype(np.int32)),
-                     pa.array(codes[word].view(np.int64)), pa.array(counts.astype(np.int32))],
-                    ["context", "part", "word", "n"])
+                _, places, codes = named_tokens(texts, names.value)
+                pairs, counts = np.unique(before(places, 0) * len(codes) + places, return_counts=True)
+                context, word = (codes[place] for place in np.divmod(pairs, len(codes)))
+                parcels = by_part(pair_codes(context, word), parts, context, word, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*parcels)],
+                                                 ["part", "size", "pairs"])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        context, word, n = np.concatenate(
+            [opened(parcel.as_py(), size.as_py(), 3) for parcel, size in zip(part["pairs"], part["size"])], axis=1)
+        order = np.lexsort((word, context))
+        context, word = context[order], word[order]
+        first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])))
+        return pa.table([context[first], word[first], np.add.reduceat(n[order], first)], ["context", "word", "n"])
 
-    return (docs.select("text").mapInArrow(run, "context long, part int, word long, n int")
-            .repartition("context", "part").groupBy("context", "part", "word").agg(F.sum("n").alias("n")).drop("part"))
+    return (docs.select("text").mapInArrow(run, "part long, size long, pairs binary")
+            .groupBy("part").applyInArrow(add_up, "context long, word long, n long"))
 
 
 def seatings(discount: float) -> np.ndarray:
@@ -148,9 +207,16 @@ def discount_of(rows: DataFrame, customers: str) -> float:
 
 def with_pull(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """``pairs`` with ``pull``, the weight of a new table for the word in its context."""
-    return (pairs.join(words.select(F.col("word").alias("context"), "new_table"), "context")
-            .join(words.select("word", "share"), "word")
-            .select("context", "word", "n", "tables", (F.col("new_table") * F.col("share")).alias("pull")))
+
+    def joined(pairs: DataFrame, values: DataFrame, key: str) -> DataFrame:
+        """Only rows of rarer words are shuffled; the frequent ones of `name_words` are broadcast."""
+        frequent = F.col(key).between(0, NAMED)
+        return (pairs.filter(frequent).join(F.broadcast(values.filter(frequent)), key)
+                .unionByName(pairs.filter(~frequent).join(values.filter(~frequent), key)))
+
+    by_context = joined(pairs, words.select(F.col("word").alias("context"), "new_table"), "context")
+    return joined(by_context, words.select("word", "share"), "word").select(
+        "context", "word", "n", "tables", (F.col("new_table") * F.col("share")).alias("pull"))
 
 
 def seat_pairs(pairs: DataFrame, discount: float) -> DataFrame:
@@ -185,11 +251,12 @@ class LanguageModel:
     """Rows of all words and pairs, and what is the same for all of them.
 
     ``words`` has ``word, n, new_table, share``: its occurrences, the weight of a new table in its restaurant and
-    its probability in the parent. ``pairs`` has ``context, word, n, tables``.
+    its probability in the parent. ``pairs`` has ``context, word, n, tables``. Codes are those of ``names``.
     """
 
     words: DataFrame
     pairs: DataFrame
+    names: Broadcast
     discount: float
     unseen: float  # probability in the parent of a word never met
     tokens: int
@@ -198,10 +265,10 @@ class LanguageModel:
 
 def fit(docs: DataFrame) -> LanguageModel:
     """A model of all texts in ``docs``; null texts are empty, repeated rows count again."""
-    words = stored(count_codes(docs), "word-counts")
+    words, names = name_words(stored(count_codes(docs), "word-counts"))
+    words = stored(words, "words")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    leaders = np.array([row.word for row in words.orderBy(F.desc("n"), "word").limit(LEADERS).collect()], np.int64)
-    pairs = stored(count_pairs(docs, leaders.view(np.uint64)), "pair-counts").withColumn("tables", F.lit(1.0))
+    pairs = stored(count_pairs(docs, names, tokens // PART + 1), "pair-counts").withColumn("tables", F.lit(1.0))
     repeated = pairs.filter("n > 1")
     rooms = stored(guests(words, repeated).withColumn("parent_tables", F.lit(1.0)), "rooms")
     discount, parent_discount = discount_of(pairs, "n"), discount_of(rooms, "entered")
@@ -219,7 +286,7 @@ def fit(docs: DataFrame) -> LanguageModel:
     for _ in range(ROUNDS):
         repeated = stored(seat_pairs(with_pull(repeated, state), discount), "seats")
         state, pull, unseen = judged(stored(seat_parent(guests(words, repeated), pull, parent_discount), "rooms"))
-    return LanguageModel(state, pairs.filter("n = 1").unionByName(repeated), discount, unseen, tokens, kinds)
+    return LanguageModel(state, pairs.filter("n = 1").unionByName(repeated), names, discount, unseen, tokens, kinds)
 
 
 def score_parts(model: LanguageModel) -> DataFrame:
@@ -239,79 +306,137 @@ def score_parts(model: LanguageModel) -> DataFrame:
     return words.union(pairs)
 
 
-def pair_codes(code: np.ndarray) -> np.ndarray:
-    """For every token, the code in `score_parts` of it and the one before."""
-    context = before(code, END)
-    return ~code ^ (context << np.uint64(21) | context >> np.uint64(43))
-
-
 DOC = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                  ("base_score", pa.float64()), ("score", pa.float64())])
 
 
+def in_parcels(parts: DataFrame, number: int) -> DataFrame:
+    """``part, size, numbers``: `score_parts` as parcels of code, occurrences of a word (a pair: 0) and score."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= PART:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        code, n, score = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        order = np.argsort(code)
+        score = score.astype(np.float32).astype(float)  # takes half the room
+        parcels = by_part(code[order].view(np.uint64), number, code[order], n[order], score[order])
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*parcels)], ["part", "size", "numbers"])
+
+    return (parts.select("code", (F.col("n") * F.col("known")).alias("n"), "score")
+            .mapInArrow(run, "part long, size long, numbers binary"))
+
+
 def text_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
     Scores are log10 probabilities of the whole text with its end: by word counts alone, and by the model.
-    Parts of frequent words and pairs are added where the text is read; the others meet their rows in a join.
+    Parts of frequent words and pairs are added where the text is read. The others are asked for in parcels, which
+    meet those of the model part by part; the answers are added up for each chunk of texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    level = F.floor(8 * F.log2("n")).cast("int").alias("level")
-    numbers = model.words.select(level).union(model.pairs.select(level)).groupBy("level").count()
-    least, room = 0, HEAD
-    for row in numbers.orderBy(F.desc("level")).collect():  # eight for each doubling of n
-        room -= row["count"]
-        if room < 0:
-            least = row["level"] + 1
-            break
+    least = least_level(model.words.select("n").union(model.pairs.select("n")), HEAD)
     parts = score_parts(model)
-    table = parts.filter(level >= least).toPandas()  # at most HEAD rows
+    table = parts.filter(level_of("n") >= least).toPandas()  # at most HEAD rows
     codes = table["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     shared = spark.sparkContext.broadcast(
         (codes[order], *(table[name].to_numpy(float)[order] for name in ("known", "base", "score"))))
     nothing = np.log10([0.5 / (model.tokens + 0.5 * (model.kinds + 1)), model.unseen])  # scores of a word never met
+    names, number = model.names, 2 * model.tokens // PART + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts in text_chunks(batch):
-                yield scored(batch.slice(chunk.start, len(texts)), texts)
+                if texts:
+                    yield scored(batch.slice(chunk.start, len(texts)), texts)
 
     def scored(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
         frequent, *values = shared.value
         n = len(texts)
-        text, code = tokens_of(scan_words(texts, byte_set(SPACES)), n)
+        text, places, codes = named_tokens(texts, names.value)
         tokens = np.bincount(text, minlength=n)
         sums = [np.zeros(n), tokens * nothing[0], tokens * nothing[1]]
-        keys = np.array(batch["key"])
-        owners, missing = [keys], [~keys]
-        for wanted in (code, pair_codes(code)):
+        code = codes[places]
+        owners, missing = [], []
+        for wanted in (code, pair_codes(before(code, END), code)):
             at = np.minimum(np.searchsorted(frequent, wanted), max(len(frequent) - 1, 0))
             here = frequent[at] == wanted if len(frequent) else np.zeros(len(wanted), bool)
             for total, value in zip(sums, values):
                 total += np.bincount(text[here], value[at[here]], n)
-            owners.append(keys[text[~here]])
-            missing.append(wanted[~here].view(np.int64))
+            owners.append(text[~here])
+            missing.append(wanted[~here])
         columns = [batch["doc_id"], batch["held_out"],
                    *(pa.array(column, field.type, safe=False) for column, field in zip([tokens, *sums], list(DOC)[2:]))]
-        doc = pa.StructArray.from_arrays(columns, fields=list(DOC))
-        rows = np.concatenate(owners)
-        docs = pa.concat_arrays([doc, pa.nulls(len(rows) - n, DOC)])
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(missing)), docs],
-                                          ["key", "code", "doc"])
+        rows = pa.StructArray.from_arrays(columns, fields=list(DOC))
+        chunk = batch["key"][0].as_py()
+        owners, missing = np.concatenate(owners), np.concatenate(missing)
+        order = np.argsort(missing)
+        parcels = list(by_part(missing[order], number, missing[order], owners[order])) or [(chunk % number, 0, b"")]
+        part, size, numbers = zip(*parcels)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part), pa.array([chunk] * len(part)), pa.array(size), pa.array(numbers),
+             pa.ListArray.from_arrays(pa.array([0] + [n] * len(part), pa.int32()), rows)],
+            ["part", "chunk", "size", "numbers", "docs"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The model's parcels of a part come first, then those that ask for it."""
+        part, held, codes = None, [], None
+        for batch in batches:
+            answers = []
+            for at, chunk, size, numbers in zip(*(batch[name].to_pylist()
+                                                  for name in ("part", "chunk", "size", "numbers"))):
+                if at != part:
+                    part, held, codes = at, [np.zeros((3, 0), np.int64)], None
+                if chunk is None:
+                    held.append(opened(numbers, size, 3))
+                    continue
+                if codes is None:
+                    rows = np.concatenate(held, axis=1)
+                    codes, n, score = rows[:, np.argsort(rows[0])]
+                    values = [n > 0, np.log10(2 * n + 1), score.view(float)]
+                    held = []
+                wanted, owners = opened(numbers, size, 2) if size else np.zeros((2, 0), np.int64)
+                found = np.minimum(np.searchsorted(codes, wanted), max(len(codes) - 1, 0))
+                here = codes[found] == wanted if len(codes) else np.zeros(len(wanted), bool)
+                rows, row = np.unique(owners[here], return_inverse=True)
+                sums = [np.bincount(row, value[found[here]], len(rows)).astype(float) for value in values]
+                answers.append((len(rows), sealed(rows, *sums) if len(rows) else b""))
+            if answers:
+                asked = batch.filter(batch["chunk"].is_valid())
+                size, numbers = zip(*answers)
+                yield pa.RecordBatch.from_arrays([asked["chunk"], pa.array(size), pa.array(numbers), asked["docs"]],
+                                                 ["chunk", "size", "numbers", "docs"])
+
+    def add_up(chunk: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(pa.chunked_array(
+            [piece.flatten() for piece in chunk["docs"].chunks], chunk["docs"].type.value_type))
+        sums = [rows[name].to_numpy().astype(float) for name in ("n_known", "base_score", "score")]
+        for size, numbers in zip(chunk["size"].to_pylist(), chunk["numbers"].to_pylist()):
+            if size:
+                row, *values = opened(numbers, size, 4)
+                for total, value in zip(sums, values):
+                    total[row] += value.view(float)
+        return pa.table([*rows.columns[:3], pa.array(sums[0], pa.int64(), safe=False), *sums[1:]],
+                        names=rows.column_names)
 
     kind = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    rows = (docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "held_out", "text")
-            .mapInArrow(run, f"key long, code long, doc struct<{kind}>"))
-    rare = parts.filter(level < least).drop("n")
-    return (rows.join(rare, "code", "left").filter("doc is not null or known is not null").select(
-        "key", "doc.doc_id", "doc.held_out", "doc.n_tokens",
-        *[F.when(F.col("doc").isNotNull(), F.col(f"doc.{name}")).otherwise(F.col(part)).alias(name)
-          for name, part in (("n_known", "known"), ("base_score", "base"), ("score", "score"))])
-        .groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-                            *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")])
-        .drop("key"))
+    asked = (docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "held_out", "text")
+             .mapInArrow(ask, f"part long, chunk long, size long, numbers binary, docs array<struct<{kind}>>"))
+    rare = in_parcels(parts.filter(level_of("n") < least), number)
+    return (asked.unionByName(rare, allowMissingColumns=True)
+            .repartition("part").sortWithinPartitions("part", F.col("chunk").asc_nulls_first())
+            .mapInArrow(answer, f"chunk long, size long, numbers binary, docs array<struct<{kind}>>")
+            .groupBy("chunk").applyInArrow(add_up, kind))
 
 
 def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingestkit.llm import language_model
+from ingestkit.llm.parcels import by_part, opened
 
 
 def words_of(text):
@@ -53,6 +54,37 @@ def test_odd_documents_with_and_without_frequent_words(spark, odd_documents, tmp
     assert [row[2] for row in by_table] == pytest.approx([row[2] for row in by_join], rel=1e-5)
 
 
+def test_words_without_a_small_number(spark, sf001, monkeypatch):
+    def scores():
+        return {row.doc_id: row for row in language_model.document_probabilities(spark, sf001).collect()}
+
+    monkeypatch.setattr(language_model, "ROUNDS", 0)  # seats are drawn at random
+    named = scores()
+    for name, value in (("NAMED", 100), ("HEAD", 256), ("PART", 50_000)):
+        monkeypatch.setattr(language_model, name, value)
+    unnamed = scores()
+    assert named.keys() == unnamed.keys()
+    for doc_id, row in named.items():
+        other = unnamed[doc_id]
+        assert (row.n_tokens, row.n_known, round(row.base_score, 6)) == (
+            other.n_tokens, other.n_known, round(other.base_score, 6))
+        assert row.score == pytest.approx(other.score, rel=1e-5)
+
+
+def test_pairs_travel_in_few_bytes(spark, sf001):
+    """A row for each pair took about 15 bytes."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    words, names = language_model.name_words(language_model.count_codes(docs))
+    pairs = language_model.count_pairs(docs, names, 1).toPandas()
+    assert pairs["n"].sum() == words.agg(F.sum("n")).first()[0]
+    assert not pairs.duplicated(["context", "word"]).any()
+    columns = [pairs[name].to_numpy() for name in ("context", "word", "n")]
+    (part, size, parcel), = by_part(columns[1].view(np.uint64), 1, *columns)
+    assert (part, size) == (0, len(pairs))
+    assert len(parcel) < 5 * size
+    assert (opened(parcel, size, 3) == np.stack(columns)).all()
+
+
 def test_no_documents(spark, odd_documents, tmp_path):
     odd_documents.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert language_model.document_probabilities(spark, str(tmp_path)).count() == 0
